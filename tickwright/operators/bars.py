@@ -47,6 +47,29 @@ def bucket_ticks(ticks: DataFrame, size: str, time_col: str = "event_time") -> D
     )
 
 
+def bar_measures(*, tiebreak: str | None = None, price_scale: int | None = None) -> list[Column]:
+    """The five bar aggregates over ``price`` ordered by ``event_us``.
+
+    Open and close order ticks by a scalar key that is null where the price is
+    null, so ``min_by`` / ``max_by`` skip unpriced ticks and stay hash-based.
+    """
+    price = F.col("price")
+    tie = F.col(tiebreak) if tiebreak else None
+    order = F.when(price.isNotNull(), _ordering_key(F.col("event_us"), tie))
+    if price_scale is None:
+        avg = F.avg(price)
+    else:
+        exact = F.sum(price.cast(f"decimal(18,{price_scale})")).cast("double")
+        avg = F.try_divide(exact, F.count(price).cast("double"))
+    return [
+        avg.alias("price_avg"),
+        F.min(price).alias("price_min"),
+        F.max(price).alias("price_max"),
+        F.min_by(price, order).alias("price_first"),
+        F.max_by(price, order).alias("price_last"),
+    ]
+
+
 def aggregate_bars(
     bucketed: DataFrame,
     size: str,
@@ -62,20 +85,8 @@ def aggregate_bars(
     for prices known to carry that many decimals.
     """
     size_us = duration_micros(size)
-    price = F.col("price")
-    tie = F.col(tiebreak) if tiebreak else None
-    order = F.when(price.isNotNull(), _ordering_key(F.col("event_us"), tie))
-    if price_scale is None:
-        avg = F.avg(price)
-    else:
-        exact = F.sum(price.cast(f"decimal(18,{price_scale})")).cast("double")
-        avg = F.try_divide(exact, F.count(price).cast("double"))
     bars = bucketed.groupBy(*keys, "window_us").agg(
-        avg.alias("price_avg"),
-        F.min(price).alias("price_min"),
-        F.max(price).alias("price_max"),
-        F.min_by(price, order).alias("price_first"),
-        F.max_by(price, order).alias("price_last"),
+        *bar_measures(tiebreak=tiebreak, price_scale=price_scale)
     )
     start = F.timestamp_micros(F.col("window_us"))
     out = bars.select(
