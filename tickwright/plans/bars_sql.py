@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the batch bar jobs compute, as independent checks."""
 
-from tickwright.plans.ticks_sql import PARSED_TICKS_SQL
+from tickwright.plans.ticks_sql import PARSED_TICKS_SQL, WHITE_SPACE
 
 _BARS_TEMPLATE = """
 WITH {parsed},
@@ -8,7 +8,7 @@ counted AS (
   SELECT {symbol} AS symbol, price, ts_epoch_ms, "timestamp", "partition", "offset",
          epoch_us(event_time) AS event_us,
          (epoch_us(event_time) // {size_us}) * {size_us} AS window_us
-  FROM parsed_ticks
+  FROM {source}
   WHERE event_time IS NOT NULL {where}
 ),
 deduped AS (
@@ -36,12 +36,19 @@ FROM bars
 
 def bars_sql(size_us: int, *, normalized: bool = False) -> str:
     """Bars of ``size_us`` microseconds over the parsed topic."""
-    symbol = "upper(trim(symbol, ' \t\n\r\x0b\x0c'))" if normalized else "symbol"
+    symbol = f"upper(trim(symbol, {WHITE_SPACE}))" if normalized else "symbol"
     where = f"AND nullif({symbol}, '') IS NOT NULL" if normalized else ""
-    sql = _BARS_TEMPLATE.format(parsed=PARSED_TICKS_SQL, size_us=size_us, symbol=symbol, where=where)
-    if normalized:
-        sql = sql.replace("SELECT symbol,\n       make_timestamp", "SELECT symbol,\n       make_timestamp")
-    return sql
+    return _BARS_TEMPLATE.format(
+        parsed=PARSED_TICKS_SQL, source="parsed_ticks", size_us=size_us, symbol=symbol, where=where
+    )
+
+
+def bars_sql_over(ticks_cte: str, source: str, size_us: int) -> str:
+    """Bars of ``size_us`` over ``source``, a CTE with symbol, price, ts_epoch_ms,
+    event_time and the delivery order columns timestamp, partition, offset."""
+    return _BARS_TEMPLATE.format(
+        parsed=ticks_cte, source=source, size_us=size_us, symbol="symbol", where=""
+    )
 
 
 MINUTE_BARS_SQL = bars_sql(60_000_000)

@@ -5,6 +5,10 @@ view: one row per message with the five tick fields and ``event_time`` as a
 naive UTC timestamp. Other statements build on it.
 """
 
+# White space stripped from symbols: space, tab, line feed, carriage return,
+# vertical tab, form feed.
+WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
 # Text of a JSON value as Spark's string reader gives it: strings as is,
 # other scalars as their JSON text.
 _TEXT_FIELD = """CASE json_type(js, '$.{f}')
@@ -45,3 +49,89 @@ parsed_ticks AS (
            AS TIMESTAMPTZ)) END AS event_time
   FROM parsed_fields
 )"""
+
+
+def _over_parsed(select: str) -> str:
+    return f"WITH {PARSED_TICKS_SQL}\n{select}"
+
+
+TICK_PARSE_SQL = _over_parsed(
+    'SELECT "partition", "offset", symbol, price, volume, ts, ts_epoch_ms FROM parsed_ticks'
+)
+
+TICK_TIME_PARSE_SQL = _over_parsed('SELECT "partition", "offset", ts, event_time FROM parsed_ticks')
+
+SYMBOL_NORMALIZE_SQL = _over_parsed(
+    f"SELECT \"partition\", \"offset\", nullif(upper(trim(symbol, {WHITE_SPACE})), '') AS symbol "
+    "FROM parsed_ticks"
+)
+
+TICK_DEDUP_SQL = _over_parsed("""
+SELECT "partition", "offset", symbol, price, volume, ts, ts_epoch_ms, event_time
+FROM parsed_ticks
+QUALIFY row_number() OVER (
+  PARTITION BY symbol, ts_epoch_ms ORDER BY "timestamp", "partition", "offset") = 1
+""")
+
+DUPLICATE_TICK_REPORT_SQL = f"""
+WITH {PARSED_TICKS_SQL},
+keys AS (
+  SELECT symbol, ts_epoch_ms, count(*) AS copies,
+         arg_min(event_time, (event_time, "timestamp", "partition", "offset")) AS first_time
+  FROM parsed_ticks
+  WHERE symbol IS NOT NULL AND ts_epoch_ms IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY symbol, ts_epoch_ms
+)
+SELECT symbol, strftime(first_time, '%Y-%m-%d') AS date,
+       sum(copies)::BIGINT AS messages, count(*)::BIGINT AS distinct_keys,
+       (sum(copies) - count(*))::BIGINT AS replays
+FROM keys GROUP BY ALL
+"""
+
+TICK_KEY_MISMATCH_SQL = _over_parsed("""
+SELECT "partition", "offset", symbol, event_time, ts_epoch_ms,
+       ts_epoch_ms - (epoch_us(event_time) // 1000) AS diff_ms
+FROM parsed_ticks
+WHERE event_time IS NOT NULL AND ts_epoch_ms IS NOT NULL
+  AND ts_epoch_ms <> epoch_us(event_time) // 1000
+""")
+
+FUTURE_TICK_REPORT_SQL = _over_parsed("""
+SELECT "partition", "offset", symbol, event_time, "timestamp",
+       (epoch_us(event_time) - epoch_us("timestamp")) // 1000000 AS lead
+FROM parsed_ticks
+WHERE epoch_us(event_time) - epoch_us("timestamp") > 3600000000
+""")
+
+TOPIC_PARTITION_LAG_SQL = _over_parsed("""
+SELECT "partition", count(*) AS messages,
+       count(*) FILTER (WHERE lag > 120000000) AS late,
+       count(*) FILTER (WHERE lag < 0) AS early,
+       max(lag) AS max_lag_us
+FROM (SELECT "partition", epoch_us("timestamp") - epoch_us(event_time) AS lag
+      FROM parsed_ticks WHERE event_time IS NOT NULL)
+GROUP BY "partition"
+""")
+
+SYMBOL_SPELLING_REPORT_SQL = f"""
+WITH {PARSED_TICKS_SQL},
+spelled AS (
+  SELECT nullif(upper(trim(symbol, {WHITE_SPACE})), '') AS symbol, symbol AS raw
+  FROM parsed_ticks WHERE symbol IS NOT NULL
+)
+SELECT symbol, raw, count(*) AS messages
+FROM spelled WHERE symbol IS DISTINCT FROM raw
+GROUP BY ALL
+"""
+
+TICK_QUARANTINE_SQL = _over_parsed("""
+SELECT "partition", "offset",
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(try(decode(value)), '') END AS value,
+       CASE WHEN value IS NULL OR try(json_type(try(decode(value)))) IS DISTINCT FROM 'OBJECT'
+            THEN 'unreadable'
+            WHEN symbol IS NULL THEN 'no_symbol'
+            WHEN event_time IS NULL THEN 'no_time'
+            WHEN price IS NULL THEN 'no_price' END AS reason
+FROM parsed_ticks
+WHERE reason IS NOT NULL
+""")

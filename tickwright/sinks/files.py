@@ -1,9 +1,11 @@
 """Parquet and CSV tables.
 
 CSV is written so that it reads back equal to Parquet: times with all six
-decimals, an empty string kept apart from null (null is written as ``\\N``),
-and text with delimiters, quotes or line breaks quoted. Readers therefore parse
-with ``multiLine``; writers bound file size so each file stays one task.
+decimals, white space around text kept, an empty string kept apart from null
+(null is written as ``\\N``, so a text value of exactly ``\\N`` reads back as
+null), and text with delimiters, quotes or line breaks quoted. Readers
+therefore parse with ``multiLine``; writers bound file size so each file stays
+one task.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "nullValue": "\\N",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 _CSV_READ = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true"}
 
