@@ -25,6 +25,7 @@ def stream_bars(
     lateness: str = "2 minutes",
     *,
     order_by: Sequence[str] | None = None,
+    tiebreak: str | None = None,
     price_scale: int | None = None,
     with_date: bool = True,
 ) -> DataFrame:
@@ -32,10 +33,13 @@ def stream_bars(
 
     Copies sharing (symbol, ts_epoch_ms, window) count once; ``order_by`` names
     columns that choose the counted copy when copies may differ (otherwise any
-    copy counts, which is exact for replays of the same payload).
+    copy counts, which is exact for replays of the same payload). ``tiebreak``
+    settles open and close between ticks at one instant.
     """
-    deduped = windowed_ticks(ticks, size, lateness, order_by=order_by)
-    grouped = deduped.groupBy("window", "symbol").agg(*bar_measures(price_scale=price_scale))
+    carry = ["price"] + ([tiebreak] if tiebreak else [])
+    deduped = windowed_ticks(ticks, size, lateness, order_by=order_by, carry=carry)
+    measures = bar_measures(tiebreak=tiebreak, price_scale=price_scale)
+    grouped = deduped.groupBy("window", "symbol").agg(*measures)
     out = grouped.select(
         "symbol",
         F.col("window.start").alias("window_start"),
