@@ -9,14 +9,16 @@ Within one micro-batch Spark keeps an arbitrary copy of a key. Where copies
 may differ and a rule picks the survivor (earliest delivered, earliest
 stored), :func:`earliest_per_key` first reduces each micro-batch to the least
 copy per key: rows are hash-partitioned by key, so every copy of a key in the
-batch meets in one task, where an Arrow batch is sorted and reduced in pandas.
+batch meets in one task, where its Arrow batches are sorted and reduced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +28,25 @@ from tickwright.functions import duration_micros, window_start_micros
 def earliest_per_key(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per micro-batch, one row per ``keys``: the least by ``order_by`` (nulls first).
 
-    Null keys form one group. A partition of one micro-batch is reduced at
-    once, so micro-batches should be capped at the source.
+    Null keys form one group. Rows stay in Arrow (a NaN price stays NaN, apart
+    from null). A partition of one micro-batch is reduced at once, so
+    micro-batches should be capped at the source.
     """
     keys, order = list(keys), list(order_by)
 
     def least(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(order, kind="stable", na_position="first")
-        yield pdf.drop_duplicates(subset=keys, keep="first")
-
-    return stream.repartition(*keys).mapInPandas(least, stream.schema)
+        table = pa.Table.from_batches(batches)
+        table = table.sort_by([(c, "ascending") for c in order], null_placement="at_start")
+        table = table.append_column("_row", pa.array(np.arange(table.num_rows)))
+        firsts = table.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        rows = firsts["_row_min"]
+        kept = table.take(pc.take(rows, pc.sort_indices(rows)))
+        yield from kept.drop_columns(["_row"]).to_batches()
+
+    return stream.repartition(*keys).mapInArrow(least, stream.schema)
 
 
 def windowed_ticks(

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions import duration_micros
 from tickwright.operators.messages import decode_messages, encode_ticks, parse_ticks, split_quarantine
 from tickwright.operators.quotes import resolve_quotes, select_watchlist, to_ticks
 from tickwright.operators.quotes import watchlist_symbols as watchlist_rows
@@ -363,23 +364,37 @@ def uninterrupted_capped_bars(spark: SparkSession, tables_dir: str, rows_per_bat
     return read_bar_table(spark, f"{root}/bars/parquet")
 
 
-def stream_watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_watermark_progress(spark: SparkSession, tables_dir: str, lateness: str = LATENESS) -> DataFrame:
     """The watermark the minute-bar stream reaches over the whole topic, and
-    the (symbol, minute) windows still open in its state."""
+    the (symbol, minute) windows still open in its state.
+
+    The greatest event time is observed on the stream itself (a metric of each
+    micro-batch); the watermark is that instant minus ``lateness``. Spark keeps
+    its own watermark in whole milliseconds, which this report does not round.
+    """
     root = fresh_dir(spark, "watermark-progress")
-    queries = run_until_done(spark, [final_bar_writer(parse_ticks(_topic(spark, tables_dir)), root)])
+    ticks = parse_ticks(_topic(spark, tables_dir)).observe(
+        "event_time_seen", F.max(F.unix_micros("event_time")).alias("max_event_us")
+    )
+    queries = run_until_done(spark, [final_bar_writer(ticks, root)])
+    seen = []
+    for p in queries[0].recentProgress:
+        metric = (p.observedMetrics or {}).get("event_time_seen")
+        if metric is not None and metric["max_event_us"] is not None:
+            seen.append(int(metric["max_event_us"]))
     last = queries[0].lastProgress
-    wm = (last.get("eventTime") or {}).get("watermark")
     open_windows = 0
     for op in last.get("stateOperators", []):
         if op.get("operatorName") == "stateStoreSave":
             open_windows = int(op.get("numRowsTotal", 0))
-    one = spark.range(1).select(
-        (F.to_timestamp(F.lit(wm)) + F.expr("INTERVAL 2 MINUTES")).alias("max_event_time"),
-        F.to_timestamp(F.lit(wm)).alias("watermark"),
-        F.lit(open_windows).cast("long").alias("open_windows"),
+    high = max(seen) if seen else None
+    lateness_us = duration_micros(lateness)
+    one = spark.createDataFrame([(high, open_windows)], "max_event_us bigint, open_windows bigint")
+    return one.select(
+        F.timestamp_micros("max_event_us").alias("max_event_time"),
+        (F.timestamp_micros("max_event_us") - F.expr(f"INTERVAL {lateness_us} MICROSECONDS")).alias("watermark"),
+        "open_windows",
     )
-    return one
 
 
 # --- archive and quotes -----------------------------------------------------
