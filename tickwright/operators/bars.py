@@ -10,6 +10,7 @@ all ticks is spread over its windows and pre-reduced map-side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ def _ordering_key(event_us: Column, tiebreak: Column | None) -> Column:
     """
     if tiebreak is None:
         return event_us
-    scaled = event_us.cast("decimal(38,0)") * F.lit(10**20).cast("decimal(38,0)")
-    return scaled + (tiebreak.cast("decimal(38,0)") + F.lit(_TIE_BIAS).cast("decimal(38,0)"))
+    wide = "decimal(38,0)"
+    scaled = event_us.cast(wide) * F.lit(Decimal(10**20)).cast(wide)
+    return scaled + (tiebreak.cast(wide) + F.lit(Decimal(_TIE_BIAS)).cast(wide))
 
 
 def bucket_ticks(ticks: DataFrame, size: str, time_col: str = "event_time") -> DataFrame:

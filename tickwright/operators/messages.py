@@ -56,12 +56,20 @@ def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     )
 
 
+# Spark's JSON writer quotes non-finite doubles; the wire format sends them
+# as bare NaN / Infinity tokens, which the parser reads back as numbers. The
+# price is the second field, so its key follows the first field's comma.
+_QUOTED_SPECIAL_PRICE = r'(,"price":)"(NaN|Infinity|-Infinity)"'
+
+
 def encode_ticks(ticks: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """The five tick fields plus ``value``: one UTF-8 JSON object, nulls written as null."""
+    """The five tick fields plus ``value``: one UTF-8 JSON object, nulls written
+    as null, a NaN or infinite price as a bare token."""
     keep = keep or []
     body = F.to_json(
         F.struct(*[F.col(f) for f in TICK_FIELDS]), {"ignoreNullFields": "false"}
     )
+    body = F.regexp_replace(body, _QUOTED_SPECIAL_PRICE, "$1$2")
     return ticks.select(*keep, *TICK_FIELDS, body.cast("binary").alias("value"))
 
 

@@ -45,3 +45,6 @@ _ARCHIVE_TICKS = """archive_ticks AS (
 )"""
 
 ARCHIVE_BARS_SQL = bars_sql_over(_ARCHIVE_TICKS, "archive_ticks", 60_000_000)
+
+# Re-published archive rows parse back to their own five fields.
+ARCHIVE_REPLAY_PUBLISH_SQL = "SELECT symbol, price, volume, ts, ts_epoch_ms FROM archived_ticks"

@@ -56,3 +56,31 @@ HOURLY_BARS_SQL = bars_sql(3_600_000_000)
 DAILY_BARS_SQL = bars_sql(86_400_000_000)
 SEVEN_MINUTE_BARS_SQL = bars_sql(7 * 60_000_000)
 NORMALIZED_MINUTE_BARS_SQL = bars_sql(60_000_000, normalized=True)
+
+_BAR_COLS = ("symbol, window_start, window_end, price_avg, price_min, price_max, "
+             "price_first, price_last, pct_change")
+
+MULTI_WINDOW_BARS_SQL = f"""
+SELECT 'minute' AS granularity, {_BAR_COLS} FROM ({MINUTE_BARS_SQL})
+UNION ALL SELECT 'hour', {_BAR_COLS} FROM ({HOURLY_BARS_SQL})
+UNION ALL SELECT 'day', {_BAR_COLS} FROM ({DAILY_BARS_SQL})
+"""
+
+# Minute bars breaking a bar law (none, for correct bars); NaN breaks no law.
+BAR_OPEN_WINDOW_CHECK_SQL = f"""
+WITH b AS ({MINUTE_BARS_SQL}),
+judged AS (
+  SELECT symbol, window_start,
+    CASE
+      WHEN NOT (isnan(price_first) OR isnan(price_last) OR isnan(price_min) OR isnan(price_max))
+           AND (price_first < price_min OR price_first > price_max
+                OR price_last < price_min OR price_last > price_max) THEN 'open_close_range'
+      WHEN NOT (isnan(price_avg) OR isnan(price_min) OR isnan(price_max))
+           AND (price_avg < price_min OR price_avg > price_max) THEN 'avg_range'
+      WHEN window_end <> window_start + INTERVAL 1 MINUTE THEN 'window_size'
+      WHEN date <> strftime(window_start, '%Y-%m-%d') THEN 'date'
+    END AS law
+  FROM b
+)
+SELECT * FROM judged WHERE law IS NOT NULL
+"""
