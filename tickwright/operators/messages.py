@@ -18,25 +18,25 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return messages.select(*keep, decode_utf8(F.col("value")).alias("value"))
 
 
-def _tick_struct(value: Column) -> Column:
-    """The payload parsed as one JSON object with the tick schema.
+def _tick_struct(text: Column) -> Column:
+    """The payload text parsed as one JSON object with the tick schema.
 
     Spark's JSON reader already gives nulls for text that is not an object and
     keeps the readable fields of a record whose other fields have the wrong
-    type. Two gaps are closed here: a payload that is not valid UTF-8 counts as
-    unreadable, and a price sent as the text "NaN" or "Infinity" is text, not a
-    number.
+    type. A payload that is not valid UTF-8 counts as unreadable.
     """
-    text = value.cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.from_json(text, TICK))
-    price = parsed.getField("price")
+    return F.when(F.is_valid_utf8(text), F.from_json(text, TICK))
+
+
+def _price(price: Column, text: Column) -> Column:
+    """``price``, except that the text "NaN" or "Infinity" sent quoted is text,
+    not a number. Only non-finite prices pay for the second look at the payload."""
     special = F.isnan(price) | (F.abs(price) == F.lit(float("inf")))
     quoted = (
         F.schema_of_variant(F.variant_get(F.try_parse_json(text), "$.price", "variant"))
         == F.lit("STRING")
     )
-    price = F.when(special & F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(price)
-    return parsed.withField("price", price)
+    return F.when(special & F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(price)
 
 
 def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -45,14 +45,25 @@ def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     Unreadable messages stay as rows of nulls. ``event_time`` comes from the ISO
     text in ``ts`` (null when it is not a time), never from ``ts_epoch_ms``.
     ``keep`` names broker columns to carry along, such as partition and offset.
+
+    The parsed struct comes out of a one-element ``explode``: the generator is a
+    barrier the optimizer does not inline through, so each payload is parsed
+    once, rather than once per extracted field and again in pushed-down filters.
     """
     keep = list(keep if keep is not None else DELIVERY)
-    tick = _tick_struct(F.col("value")).alias("tick")
-    parsed = messages.select(*keep, tick)
+    text = F.col("value").cast("string")
+    parsed = messages.select(
+        *keep, text.alias("_text"), F.explode(F.array(_tick_struct(text))).alias("tick")
+    )
+    tick = F.col("tick")
     return parsed.select(
         *keep,
-        *[F.col("tick").getField(f).alias(f) for f in TICK_FIELDS],
-        parse_iso_time(F.col("tick").getField("ts")).alias("event_time"),
+        tick.getField("symbol").alias("symbol"),
+        _price(tick.getField("price"), F.col("_text")).alias("price"),
+        tick.getField("volume").alias("volume"),
+        tick.getField("ts").alias("ts"),
+        tick.getField("ts_epoch_ms").alias("ts_epoch_ms"),
+        parse_iso_time(tick.getField("ts")).alias("event_time"),
     )
 
 
