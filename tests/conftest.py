@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 def spark():
     scratch = tempfile.mkdtemp(prefix="tickwright-tests-")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .appName("tickwright-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -29,5 +29,21 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root):
-    return f"{data_root}/sf0.01"
+def small_tables(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(data_root):
+    """Tables with nulls, repeated rows and repeated keys, beside the scale folders."""
+    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the test data")
+    return path
+
+
+@pytest.fixture()
+def scratch(tmp_path):
+    return str(tmp_path)
