@@ -126,6 +126,17 @@ def _message_side(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where a null key matches a null key (a
+    null symbol is one symbol)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
 def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFrame,
                      new_ticks: DataFrame, size: str = "1 minute") -> None:
     """Upsert the bars touched by ``new_ticks`` into the bar table at ``table_dir``.
@@ -139,7 +150,7 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     new_b = bucket_ticks(new_ticks.select(*_MERGE_TICKS), size)
     touched = new_b.select("symbol", "window_us").distinct()
     old_b = bucket_ticks(stored_ticks.select(*_MERGE_TICKS), size)
-    old_touched = old_b.join(touched, ["symbol", "window_us"], "left_semi")
+    old_touched = _null_safe_join(old_b, touched, ["symbol", "window_us"], "left_semi")
     union = old_touched.unionByName(new_b)
     deduped = keep_first(
         union, ["symbol", "ts_epoch_ms", "window_us"], ["arrived", "partition", "offset"],
@@ -152,8 +163,9 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     fresh = spark.read.parquet(staging)
     dates = fresh.select("date").distinct()
     current = read_bar_table(spark, table_dir)
-    kept = current.join(dates, "date", "left_semi").join(
-        fresh.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti"
+    kept = _null_safe_join(
+        current.join(dates, "date", "left_semi"), fresh.select("symbol", "window_start"),
+        ["symbol", "window_start"], "left_anti",
     )
     merged = kept.select(*BAR_COLUMNS).unionByName(fresh.select(*BAR_COLUMNS))
     staged_merge = fresh_dir(spark, "bar-merge-dates")
