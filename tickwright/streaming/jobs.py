@@ -3,7 +3,7 @@
 Each job takes ``(spark, tables_dir)``, runs its queries until the input
 present at start is consumed (``availableNow``), and returns the table its
 sink wrote, read back as a batch. :func:`start_pipeline` runs the same queries
-continuously with the reference cadence (30 s archives, 1 minute bars).
+continuously at the usual cadence (30 s archives, 1 minute bars).
 
 Layout under a job's root: ``ticks/{parquet,csv}``, ``bars/{parquet,csv}``,
 ``checkpoints/<query>``; every sink has its own checkpoint.
