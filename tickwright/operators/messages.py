@@ -88,15 +88,24 @@ QUARANTINE_REASONS = ["unreadable", "no_symbol", "no_time", "no_price"]
 
 
 def quarantine_reason(value: Column, tick: dict[str, Column]) -> Column:
-    """First reason a message cannot count in any bar, or null when it can."""
+    """First reason a message cannot count in any bar, or null when it can.
+
+    ``tick`` maps each of the five tick fields and ``event_time`` to its
+    column. A message with any readable field is a JSON object; only messages
+    whose fields all came out null get the second, stricter look at their text.
+    """
     text = value.cast("string")
-    is_object = (
+    any_field = None
+    for f in TICK_FIELDS:
+        any_field = tick[f].isNotNull() if any_field is None else any_field | tick[f].isNotNull()
+    strict = (
         F.is_valid_utf8(text)
         & F.from_json(text, "map<string,string>").isNotNull()
         & F.startswith(F.ltrim(text), F.lit("{"))
     )
+    is_object = F.when(any_field, F.lit(True)).otherwise(F.coalesce(strict, F.lit(False)))
     return (
-        F.when(value.isNull() | ~F.coalesce(is_object, F.lit(False)), F.lit("unreadable"))
+        F.when(value.isNull() | ~is_object, F.lit("unreadable"))
         .when(tick["symbol"].isNull(), F.lit("no_symbol"))
         .when(tick["event_time"].isNull(), F.lit("no_time"))
         .when(tick["price"].isNull(), F.lit("no_price"))
@@ -106,7 +115,7 @@ def quarantine_reason(value: Column, tick: dict[str, Column]) -> Column:
 def split_quarantine(messages: DataFrame) -> DataFrame:
     """Every message with its parsed tick and ``reason`` (null for valid ticks)."""
     parsed = parse_ticks(messages, keep=DELIVERY + ["value"])
-    cols = {c: F.col(c) for c in ["symbol", "event_time", "price"]}
+    cols = {c: F.col(c) for c in [*TICK_FIELDS, "event_time"]}
     return parsed.withColumn("reason", quarantine_reason(F.col("value"), cols))
 
 

@@ -124,9 +124,10 @@ FROM spelled WHERE symbol IS DISTINCT FROM raw
 GROUP BY ALL
 """
 
-TICK_QUARANTINE_SQL = _over_parsed("""
+# The quarantine's reasons; payload text is left out because DuckDB cannot
+# decode invalid UTF-8 with replacement characters.
+TICK_QUARANTINE_REASONS_SQL = _over_parsed("""
 SELECT "partition", "offset",
-       CASE WHEN value IS NULL THEN NULL ELSE coalesce(try(decode(value)), '') END AS value,
        CASE WHEN value IS NULL OR try(json_type(try(decode(value)))) IS DISTINCT FROM 'OBJECT'
             THEN 'unreadable'
             WHEN symbol IS NULL THEN 'no_symbol'
@@ -135,3 +136,4 @@ SELECT "partition", "offset",
 FROM parsed_ticks
 WHERE reason IS NOT NULL
 """)
+
