@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import duration_micros, pct_change, window_start_micros
-from tickwright.operators.dedup import keep_first
+from tickwright.operators.dedup import delivery_key, keep_first, keep_first_by
 from tickwright.schemas import BAR_COLUMNS
 
 DELIVERY_ORDER = ("timestamp", "partition", "offset")
@@ -130,9 +130,11 @@ def price_bars(
     bucketed = bucket_ticks(ticks, size, time_col)
     if dedup:
         carry = ["price", "event_us"] + ([tiebreak] if tiebreak else [])
-        bucketed = keep_first(
-            bucketed, [*dedup_keys, "window_us"], order_by, carry
-        )
+        keys = [*dedup_keys, "window_us"]
+        if tuple(order_by) == DELIVERY_ORDER:
+            bucketed = keep_first_by(bucketed, keys, delivery_key(), carry)
+        else:
+            bucketed = keep_first(bucketed, keys, order_by, carry)
     return aggregate_bars(
         bucketed, size, tiebreak=tiebreak, price_scale=price_scale
     ).select(*BAR_COLUMNS)

@@ -9,6 +9,7 @@ landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,3 +44,48 @@ def dedup_ticks(
     Symbols compare as exact text and a null symbol or stamp is one value.
     """
     return keep_first(ticks, keys, order_by, columns)
+
+
+# Bounds under which (timestamp, partition, offset) packs exactly into one
+# decimal(38,0): microseconds below 10^17 (the year 5138), partitions below
+# 10^6 and offsets below 10^15.
+_MAX_PARTITION = 10**6
+_MAX_OFFSET = 10**15
+_MAX_MICROS = 10**17
+
+
+def delivery_key(timestamp: str = "timestamp", partition: str = "partition", offset: str = "offset"):
+    """One scalar that orders records as (timestamp, partition, offset) do.
+
+    A scalar ordering keeps ``min_by`` on Spark's hash aggregate (a struct
+    ordering forces a sort-based one). A record outside the packing bounds
+    fails the query instead of being ordered wrongly.
+    """
+    wide = "decimal(38,0)"
+    ts = F.unix_micros(F.col(timestamp))
+    p, o = F.col(partition).cast("long"), F.col(offset)
+    fits = (
+        (p >= 0) & (p < F.lit(_MAX_PARTITION)) & (o >= 0) & (o < F.lit(_MAX_OFFSET))
+        & (F.abs(ts) < F.lit(_MAX_MICROS))
+    )
+    packed = (
+        ts.cast(wide) * F.lit(Decimal(_MAX_PARTITION * _MAX_OFFSET)).cast(wide)
+        + p.cast(wide) * F.lit(Decimal(_MAX_OFFSET)).cast(wide)
+        + o.cast(wide)
+    )
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("broker position outside the packed ordering range")).cast(wide)
+    )
+
+
+def keep_first_by(df: DataFrame, keys: Sequence[str], order_key, columns: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: ``columns`` of the row with the least ``order_key``.
+
+    ``order_key`` must be unique per row within a key (as a broker position
+    is), so every column comes from the same row. With scalar ``columns`` the
+    aggregate is hash-based with a map-side partial pass.
+    """
+    keys = list(keys)
+    with_key = df.withColumn("_order", order_key)
+    out = with_key.groupBy(*keys).agg(*[F.min_by(F.col(c), F.col("_order")).alias(c) for c in columns])
+    return out.select(*keys, *columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import duration_micros, normalize_symbol
 from tickwright.operators.bars import aggregate_bars, bar_law_violations, price_bars
-from tickwright.operators.dedup import keep_first
+from tickwright.operators.dedup import delivery_key, keep_first_by
 from tickwright.plans.common import topic_ticks
 
 BAR_TICK_COLUMNS = ["symbol", "price", "ts_epoch_ms", "event_time", "timestamp", "partition", "offset"]
@@ -55,10 +55,10 @@ def multi_window_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ticks = _ticks(spark, tables_dir).where(F.col("event_time").isNotNull())
     expanded = _expand_granularities(ticks)
-    deduped = keep_first(
+    deduped = keep_first_by(
         expanded,
         ["granularity", "symbol", "ts_epoch_ms", "window_us"],
-        ["timestamp", "partition", "offset"],
+        delivery_key(),
         ["price", "event_us", "size_us"],
     )
     bars = aggregate_bars(deduped, "1 microsecond", keys=("granularity", "symbol", "size_us"),
