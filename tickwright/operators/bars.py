@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import duration_micros, pct_change, window_start_micros
-from tickwright.operators.dedup import delivery_key, keep_first, keep_first_by
+from tickwright.operators.dedup import delivery_key, keep_first, keep_first_by, order_then_content_key
 from tickwright.schemas import BAR_COLUMNS
 
 DELIVERY_ORDER = ("timestamp", "partition", "offset")
@@ -38,6 +38,10 @@ def _ordering_key(event_us: Column, tiebreak: Column | None) -> Column:
     return scaled + (tiebreak.cast(wide) + F.lit(Decimal(_TIE_BIAS)).cast(wide))
 
 
+def _scalar_order(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() in ("long", "integer", "timestamp", "timestamp_ntz")
+
+
 def bucket_ticks(ticks: DataFrame, size: str, time_col: str = "event_time") -> DataFrame:
     """Drop ticks without a time and add ``event_us`` and ``window_us``."""
     size_us = duration_micros(size)
@@ -133,6 +137,9 @@ def price_bars(
         keys = [*dedup_keys, "window_us"]
         if tuple(order_by) == DELIVERY_ORDER:
             bucketed = keep_first_by(bucketed, keys, delivery_key(), carry)
+        elif len(order_by) == 1 and _scalar_order(bucketed, order_by[0]):
+            key = order_then_content_key(bucketed, order_by[0], carry)
+            bucketed = keep_first_by(bucketed, keys, key, carry)
         else:
             bucketed = keep_first(bucketed, keys, order_by, carry)
     return aggregate_bars(

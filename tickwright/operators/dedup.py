@@ -89,3 +89,23 @@ def keep_first_by(df: DataFrame, keys: Sequence[str], order_key, columns: Sequen
     with_key = df.withColumn("_order", order_key)
     out = with_key.groupBy(*keys).agg(*[F.min_by(F.col(c), F.col("_order")).alias(c) for c in columns])
     return out.select(*keys, *columns)
+
+
+def order_then_content_key(df: DataFrame, order_col: str, columns: Sequence[str]):
+    """One scalar ordering rows by ``order_col`` (a long or timestamp), then by a
+    64-bit hash of ``columns``.
+
+    Rows that still tie carry equal ``columns`` (barring a 64-bit hash
+    collision), so ``min_by`` over each column picks values of one row even
+    where the order column alone ties, as copies stored in one batch do.
+    """
+    wide = "decimal(38,0)"
+    col = F.col(order_col)
+    if df.schema[order_col].dataType.typeName() in ("timestamp", "timestamp_ntz"):
+        col = F.unix_micros(col.cast("timestamp"))
+    content = F.xxhash64(*[F.col(c) for c in columns]).cast(wide) + F.lit(Decimal(2**63)).cast(wide)
+    fits = F.abs(col) < F.lit(_MAX_MICROS)
+    packed = col.cast(wide) * F.lit(Decimal(10**20)).cast(wide) + content
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("ordering value outside the packed range")).cast(wide)
+    )
