@@ -3,10 +3,12 @@ import glob
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwright.plans import bar_tables, bars
 from tickwright.schemas import ARCHIVE, ARCHIVE_COLUMNS
+from tickwright.session import fresh_dir
 from tickwright.sinks.files import compact_partitions, read_bar_table, read_csv_table, write_bars, write_csv, write_table
 
 
@@ -40,13 +42,13 @@ def test_reading_one_day_prunes_other_partitions(spark, small_tables, scratch):
 
 
 def test_compaction_keeps_rows_and_folders(spark, small_tables, scratch):
-    table = f"{scratch}/bars"
+    table = fresh_dir(spark, "bars")
     write_table(bars.minute_bars(spark, small_tables).repartition(8), table, partition_by=["date"])
     before = sorted((tuple(r) for r in read_bar_table(spark, table).select("symbol", "window_start", "date").collect()),
                     key=str)
     folders = sorted(os.listdir(table))
     files_before = len(glob.glob(f"{table}/date=*/*.parquet"))
-    compact_partitions(spark, table, f"{scratch}/staging")
+    compact_partitions(spark, table, fresh_dir(spark, "staging"))
     after = sorted((tuple(r) for r in read_bar_table(spark, table).select("symbol", "window_start", "date").collect()),
                    key=str)
     assert after == before
@@ -54,8 +56,15 @@ def test_compaction_keeps_rows_and_folders(spark, small_tables, scratch):
     assert len(glob.glob(f"{table}/date=*/*.parquet")) < files_before
 
 
-def test_late_upsert_twice_changes_nothing(spark, small_tables, scratch):
+def test_in_place_rewrites_refuse_foreign_tables(spark, small_tables, scratch):
     table = f"{scratch}/bars"
+    write_table(bars.minute_bars(spark, small_tables), table, partition_by=["date"])
+    with pytest.raises(PermissionError):
+        compact_partitions(spark, table, fresh_dir(spark, "staging"))
+
+
+def test_late_upsert_twice_changes_nothing(spark, small_tables, scratch):
+    table = fresh_dir(spark, "bars")
     first = sorted(map(str, bar_tables.bar_late_upsert(spark, small_tables).collect()))
     from tickwright.plans.archive import archive_bars, archive_ticks
     from tickwright.plans.bar_tables import _archive_side, _message_side, merge_late_ticks

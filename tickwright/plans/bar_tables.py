@@ -12,7 +12,7 @@ from tickwright.plans.archive import archive_bars, archive_ticks
 from tickwright.plans.bars import minute_bars
 from tickwright.plans.common import topic_ticks
 from tickwright.schemas import BAR_COLUMNS, BAR_MEASURES
-from tickwright.session import fresh_dir
+from tickwright.session import fresh_dir, require_made_here
 from tickwright.sinks.files import compact_partitions, read_bar_table, write_bars, write_table
 
 DEFAULT_DAY = "2026-03-04"
@@ -145,8 +145,10 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     from all its ticks: the stored ticks of the touched (symbol, minute) keys
     plus the new ones. Only the dates holding a touched bar are rewritten
     (dynamic partition overwrite); untouched bars of those dates are copied as
-    they are. Both tick frames hold ``_MERGE_TICKS``.
+    they are. Both tick frames hold ``_MERGE_TICKS``. The table must have been
+    created by this run, since its date folders are replaced.
     """
+    require_made_here(table_dir)
     new_b = bucket_ticks(new_ticks.select(*_MERGE_TICKS), size)
     touched = new_b.select("symbol", "window_us").distinct()
     old_b = bucket_ticks(stored_ticks.select(*_MERGE_TICKS), size)

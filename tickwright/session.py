@@ -37,6 +37,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders this process created through :func:`fresh_dir`. Jobs rewrite files
+# in place only below one of these, never below a path handed to them.
+_MADE_HERE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def require_made_here(path: str) -> None:
+    """Refuse to rewrite files below ``path`` unless this run created it.
+
+    In-place rewrites (compaction, upserts) replace files; they are allowed
+    only on tables this process made. For any other table, write the result
+    to a new folder instead.
+    """
+    norm = path.rstrip("/")
+    if not any(norm == m or norm.startswith(m + "/") for m in _MADE_HERE):
+        raise PermissionError(f"{path} was not created by this run; write to a new folder instead")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwright.schemas import BAR, BAR_FILE
+from tickwright.session import require_made_here
 
 # Options shared by CSV writers and readers.
 CSV_OPTIONS = {
@@ -101,7 +102,10 @@ def compact_partitions(spark: SparkSession, path: str, staging: str, *, partitio
     partition overwrite replaces each partition of ``path`` from that copy. Each
     partition folder is swapped whole at job commit, so a reader sees either
     the old or the new files of a partition, never a mix. Returns the table.
+    Only a table this run created (and its staging folder) are rewritten.
     """
+    require_made_here(path)
+    require_made_here(staging)
     table = spark.read.parquet(path)
     clustered = table.repartitionByRange(F.col(partition_col))
     write_table(clustered, staging, partition_by=[partition_col], mode="overwrite")
