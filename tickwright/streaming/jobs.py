@@ -66,9 +66,12 @@ def _capped_topic(spark: SparkSession, tables_dir: str, root: str, rows: int) ->
 # --- writers ---------------------------------------------------------------
 
 def final_bar_writer(ticks: DataFrame, root: str, *, size: str = "1 minute", lateness: str = LATENESS,
-                     order_by: Sequence[str] | None = None, tiebreak: str | None = None,
+                     order_by: Sequence[str] | None = tuple(DELIVERY), tiebreak: str | None = None,
                      price_scale: int | None = None, name: str = "bars_parquet"):
-    """Append-mode bars into ``root/bars/parquet``, partitioned by date."""
+    """Append-mode bars into ``root/bars/parquet``, partitioned by date.
+
+    Copies sharing a dedup key count as the least by ``order_by`` (earliest
+    delivered by default)."""
     bars = stream_bars(ticks, size, lateness, order_by=order_by, tiebreak=tiebreak,
                        price_scale=price_scale)
     return file_sink(bars, f"{root}/bars/parquet", f"{root}/checkpoints/{name}",
@@ -179,7 +182,8 @@ def tick_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running_bars(spark: SparkSession, tables_dir: str, size: str) -> DataFrame:
     root = fresh_dir(spark, "running-bars")
-    bars = stream_bars(parse_ticks(_topic(spark, tables_dir)), size, LATENESS, with_date=False)
+    bars = stream_bars(parse_ticks(_topic(spark, tables_dir)), size, LATENESS, order_by=DELIVERY,
+                       with_date=False)
     run_until_done(spark, [_versions_writer(bars, f"{root}/versions", f"{root}/checkpoints/running", "running")])
     return latest_versions(spark, f"{root}/versions", ["symbol", "window_start"])
 
