@@ -100,3 +100,25 @@ def _expand_granularities(ticks: DataFrame) -> DataFrame:
 def bar_open_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute bars that break a bar law, with the law's name; empty when all hold."""
     return bar_law_violations(minute_bars(spark, tables_dir), "1 minute")
+
+
+def bar_gaps(bars: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Per symbol and day: first and last bar, bars present, and the windows
+    between them that hold no bar. One partial-then-final aggregate."""
+    size_us = duration_micros(size)
+    per_day = bars.groupBy("symbol", "date").agg(
+        F.min("window_start").alias("first_window"),
+        F.max("window_start").alias("last_window"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    span = (F.unix_micros("last_window") - F.unix_micros("first_window")) / F.lit(size_us) + F.lit(1)
+    return per_day.select(
+        "symbol", "date", "first_window", "last_window", "bars",
+        (span.cast("long") - F.col("bars")).alias("missing"),
+    )
+
+
+def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes without a bar between each symbol's first and last bar of a day,
+    to spot producers that stalled."""
+    return bar_gaps(minute_bars(spark, tables_dir), "1 minute")

@@ -84,3 +84,10 @@ judged AS (
 )
 SELECT * FROM judged WHERE law IS NOT NULL
 """
+
+BAR_GAP_REPORT_SQL = f"""
+SELECT symbol, date, min(window_start) AS first_window, max(window_start) AS last_window,
+       count(*) AS bars,
+       (epoch_us(max(window_start)) - epoch_us(min(window_start))) // 60000000 + 1 - count(*) AS missing
+FROM ({MINUTE_BARS_SQL}) GROUP BY symbol, date
+"""
