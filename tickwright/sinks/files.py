@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwright.schemas import BAR, BAR_FILE
+from tickwright.schemas import BAR
 from tickwright.session import require_made_here
 
 # Options shared by CSV writers and readers.
@@ -121,7 +121,6 @@ def compact_partitions(spark: SparkSession, path: str, staging: str, *, partitio
 
 
 __all__ = [
-    "BAR_FILE",
     "CSV_OPTIONS",
     "compact_partitions",
     "read_bar_table",

@@ -38,14 +38,16 @@ def read_table_stream(
     reader = spark.readStream.schema(_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _stream_path(reader, table_path(tables_dir, name))
-
-
-def _stream_path(reader, path: str) -> DataFrame:
-    """File streams read folders; a lone file is read through its folder and a glob."""
-    import os
-
-    if os.path.isfile(path):
-        folder, base = os.path.split(path)
-        return reader.option("pathGlobFilter", base).parquet(folder)
+    return stream_path(spark, reader, table_path(tables_dir, name))
+
+
+def stream_path(spark: SparkSession, reader, path: str) -> DataFrame:
+    """File streams read folders; a lone file is read through its folder and a
+    glob on its name. The check goes through Hadoop's file system, so it holds
+    for local, HDFS and object-store paths alike."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.schemas import MESSAGE
-from tickwright.sources.tables import _stream_path
+from tickwright.sources.tables import stream_path
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE.fields]
 
@@ -66,7 +66,7 @@ def read_topic(
         reader = spark.readStream.schema(MESSAGE)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        df = _stream_path(reader, path)
+        df = stream_path(spark, reader, path)
     else:
         df = spark.read.schema(MESSAGE).parquet(path)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df

@@ -21,7 +21,7 @@ from tickwright.operators.messages import decode_messages, encode_ticks, parse_t
 from tickwright.operators.quotes import resolve_quotes, select_watchlist, to_ticks
 from tickwright.operators.quotes import watchlist_symbols as watchlist_rows
 from tickwright.plans.archive import archive_rows
-from tickwright.schemas import ARCHIVE, BAR, QUOTE_SNAPSHOT, TICK_FIELDS
+from tickwright.schemas import ARCHIVE, BAR, TICK_FIELDS
 from tickwright.session import fresh_dir, pin_utc
 from tickwright.sinks.files import CSV_OPTIONS, read_bar_table, read_csv_table
 from tickwright.sinks.topic import publish, spool_topic
@@ -458,7 +458,6 @@ def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str =
 
 
 __all__ = [
-    "QUOTE_SNAPSHOT",
     "bars_resume_after_stop",
     "ingest_fanout",
     "kafka_topic_scan",
