@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -111,3 +112,45 @@ def test_a_failed_query_stops_the_group(spark, scratch):
     with pytest.raises(RuntimeError):
         group.wait(poll_seconds=0.5)
     assert not any(q.isActive for q in group.queries)
+
+
+def test_capped_stream_matches_a_batch_replay_of_its_watermark(spark, small_tables):
+    """Brute force: replay the micro-batches in batch mode. A tick in batch k is
+    late when its window ends at or before the watermark Spark filters with in
+    that batch (greatest event time of batches up to k-2, minus 2 minutes);
+    the final bars are the bars of the other ticks whose window ends at or
+    before the last watermark."""
+    from tickwright.operators.bars import price_bars
+
+    root, queries = jobs._capped_bar_run(spark, small_tables, rows=400)
+    files = sorted(glob.glob(f"{root}/topic/*.parquet"), key=os.path.getmtime)
+    assert len(files) >= 4
+    batches = [parse_ticks(spark.read.parquet(f)).withColumn("batch", F.lit(i)) for i, f in enumerate(files)]
+    ticks = batches[0]
+    for b in batches[1:]:
+        ticks = ticks.unionByName(b)
+    ticks = ticks.where(F.col("event_time").isNotNull()).cache()
+    highs = {r["batch"]: r["high"] for r in ticks.groupBy("batch").agg(F.max("event_time").alias("high")).collect()}
+    lag = dt.timedelta(minutes=2)
+    late_mark = {}
+    for k in range(len(files)):
+        seen = [highs[j] for j in range(k - 1) if j in highs]
+        late_mark[k] = max(seen) - lag if seen else None
+    marks = spark.createDataFrame([(k, v) for k, v in late_mark.items()], "batch int, mark timestamp")
+    window_end = F.timestamp_micros(
+        (F.floor(F.unix_micros("event_time") / F.lit(60_000_000)) + F.lit(1)).cast("long") * F.lit(60_000_000))
+    judged = ticks.join(F.broadcast(marks), "batch").withColumn(
+        "late", F.coalesce(window_end <= F.col("mark"), F.lit(False)))
+    final_mark = max(highs.values()) - lag
+    want = price_bars(judged.where(~F.col("late")), "1 minute").where(F.col("window_end") <= F.lit(final_mark))
+    got = spark.read.parquet(f"{root}/bars/parquet")
+    cols = ["symbol", "window_start", "price_min", "price_max", "price_first", "price_last"]
+    assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+    dropped = sum(op.numRowsDroppedByWatermark for q in queries for p in q.recentProgress
+                  for op in p.stateOperators)
+    # Copies within one micro-batch are reduced to one before the watermark
+    # filter, so Spark counts late keys per batch, not late rows.
+    minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
+    late_keys = judged.where("late").groupBy("batch", "symbol", "ts_epoch_ms", minute.alias("m")).count()
+    assert dropped == late_keys.count() > 0
+    ticks.unpersist()
