@@ -329,7 +329,8 @@ def stream_intake_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_late_tick_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticks the capped bar stream dropped for arriving behind the watermark."""
+    """Ticks the capped bar stream dropped for arriving behind the watermark
+    (copies of one tick within a micro-batch count once)."""
     _, queries = _capped_bar_run(spark, tables_dir)
     progress = _progress_rows(spark, queries)
     return progress.agg(
@@ -430,18 +431,22 @@ def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str =
     watched = select_watchlist(snapshots, listed)
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("quote_time").alias("lo"), F.max("quote_time").alias("hi")).first()
-        near = closes
-        if span and span["lo"] is not None:
-            near = closes.where(
-                (F.col("bar_time") >= F.lit(span["lo"]) - F.expr("INTERVAL 25 HOURS"))
-                & (F.col("bar_time") <= F.lit(span["hi"]))
-            )
-        messages = encode_ticks(to_ticks(resolve_quotes(batch, near)))
-        if servers:
-            publish(messages, servers=servers)
-        else:
-            messages.write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
+        batch.persist()
+        try:
+            span = batch.agg(F.min("quote_time").alias("lo"), F.max("quote_time").alias("hi")).first()
+            near = closes
+            if span and span["lo"] is not None:
+                near = closes.where(
+                    (F.col("bar_time") >= F.lit(span["lo"]) - F.expr("INTERVAL 25 HOURS"))
+                    & (F.col("bar_time") <= F.lit(span["hi"]))
+                )
+            messages = encode_ticks(to_ticks(resolve_quotes(batch, near)))
+            if servers:
+                publish(messages, servers=servers)
+            else:
+                messages.write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         watched.writeStream.foreachBatch(publish_batch)
