@@ -3,9 +3,12 @@ reconcile two bar sources, and merge late ticks into stored bars."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions import duration_micros
 from tickwright.operators.bars import aggregate_bars, bucket_ticks
 from tickwright.operators.dedup import keep_first
 from tickwright.plans.archive import archive_bars, archive_ticks
@@ -137,6 +140,46 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
+# Above this many touched days the stored ticks are not pre-filtered by day.
+_MAX_DAYS_LISTED = 3660
+
+
+def _touched_days(bucketed: DataFrame) -> list[dt.date] | None:
+    """UTC days holding a window of the new ticks; one row per day reaches the
+    driver, so the list is bounded by the calendar, not by the data."""
+    day = F.to_date(F.timestamp_micros(F.col("window_us")))
+    rows = bucketed.select(day.alias("d")).distinct().limit(_MAX_DAYS_LISTED + 1).collect()
+    if len(rows) > _MAX_DAYS_LISTED:
+        return None
+    return sorted(r["d"] for r in rows if r["d"] is not None)
+
+
+def _within_days(df: DataFrame, time_col: str, days: list[dt.date] | None, reach_us: int) -> DataFrame:
+    """Rows whose ``time_col`` falls in a window starting on one of ``days``
+    (UTC): ranges of consecutive days, each extended by ``reach_us`` for a
+    window that runs past midnight. Parquet readers use them to skip row groups."""
+    if days is None:
+        return df
+    if not days:
+        return df.where(F.lit(False))
+    ranges, start, prev = [], days[0], days[0]
+    for d in days[1:]:
+        if d != prev + dt.timedelta(days=1):
+            ranges.append((start, prev))
+            start = d
+        prev = d
+    ranges.append((start, prev))
+    t = F.col(time_col)
+    cond = None
+    for a, b in ranges:
+        lo = dt.datetime.combine(a, dt.time(), dt.timezone.utc)
+        hi = dt.datetime.combine(b + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        hi += dt.timedelta(microseconds=reach_us)
+        c = (t >= F.lit(lo)) & (t < F.lit(hi))
+        cond = c if cond is None else cond | c
+    return df.where(cond)
+
+
 def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFrame,
                      new_ticks: DataFrame, size: str = "1 minute") -> None:
     """Upsert the bars touched by ``new_ticks`` into the bar table at ``table_dir``.
@@ -149,9 +192,16 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     created by this run, since its date folders are replaced.
     """
     require_made_here(table_dir)
-    new_b = bucket_ticks(new_ticks.select(*_MERGE_TICKS), size)
+    # The new ticks are bucketed once and staged, so the source is read and
+    # parsed once although the keys and the rebuild both use them.
+    staged_new = fresh_dir(spark, "bar-merge-new-ticks")
+    write_table(bucket_ticks(new_ticks.select(*_MERGE_TICKS), size), staged_new)
+    new_b = spark.read.parquet(staged_new)
     touched = new_b.select("symbol", "window_us").distinct()
-    old_b = bucket_ticks(stored_ticks.select(*_MERGE_TICKS), size)
+    days = _touched_days(new_b)
+
+    stored = _within_days(stored_ticks.select(*_MERGE_TICKS), "event_time", days, duration_micros(size))
+    old_b = bucket_ticks(stored, size)
     old_touched = _null_safe_join(old_b, touched, ["symbol", "window_us"], "left_semi")
     union = old_touched.unionByName(new_b)
     deduped = keep_first(
@@ -163,11 +213,13 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     staging = fresh_dir(spark, "bar-merge-staging")
     write_table(rebuilt, staging)
     fresh = spark.read.parquet(staging)
-    dates = fresh.select("date").distinct()
     current = read_bar_table(spark, table_dir)
+    if days is not None:
+        current = current.where(F.col("date").isin([d.isoformat() for d in days]))
+    else:
+        current = current.join(fresh.select("date").distinct(), "date", "left_semi")
     kept = _null_safe_join(
-        current.join(dates, "date", "left_semi"), fresh.select("symbol", "window_start"),
-        ["symbol", "window_start"], "left_anti",
+        current, fresh.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti",
     )
     merged = kept.select(*BAR_COLUMNS).unionByName(fresh.select(*BAR_COLUMNS))
     staged_merge = fresh_dir(spark, "bar-merge-dates")
