@@ -94,3 +94,27 @@ def test_topic_scan_reads_only_needed_columns(spark, small_tables):
     df.collect()
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp,value:binary>" in scan
+
+
+def test_merge_rebuilds_a_window_that_runs_past_midnight(spark):
+    from tickwright.operators.bars import price_bars
+    from tickwright.plans.bar_tables import merge_late_ticks
+
+    cols = "symbol string, price double, ts_epoch_ms bigint, event_time timestamp, arrived timestamp, " \
+           "partition int, offset bigint"
+    # Made-up ticks: 7-minute windows; the window starting 2026-03-05 23:55
+    # ends 00:02 the next day.
+    stored = spark.createDataFrame([
+        ("A", 10.0, 1, dt.datetime(2026, 3, 6, 0, 1), dt.datetime(2026, 3, 6, 0, 1), None, None),
+        ("A", 50.0, 2, dt.datetime(2026, 3, 3, 12, 0), dt.datetime(2026, 3, 3, 12, 0), None, None),
+    ], cols)
+    new = spark.createDataFrame([
+        ("A", 20.0, 3, dt.datetime(2026, 3, 5, 23, 56), dt.datetime(2026, 3, 6, 1, 0), 0, 7),
+    ], cols)
+    table = fresh_dir(spark, "bars")
+    write_bars(price_bars(stored, "7 minutes", order_by=("arrived",)), table)
+    merge_late_ticks(spark, table, stored, new, size="7 minutes")
+    got = {(r["window_start"], r["date"]): (r["price_first"], r["price_last"], r["price_avg"])
+           for r in read_bar_table(spark, table).collect()}
+    assert got[(dt.datetime(2026, 3, 5, 23, 55), "2026-03-05")] == (20.0, 10.0, 15.0)
+    assert len(got) == 2
