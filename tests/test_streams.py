@@ -154,3 +154,37 @@ def test_capped_stream_matches_a_batch_replay_of_its_watermark(spark, small_tabl
     late_keys = judged.where("late").groupBy("batch", "symbol", "ts_epoch_ms", minute.alias("m")).count()
     assert dropped == late_keys.count() > 0
     ticks.unpersist()
+
+
+def test_live_pipeline_starts_runs_and_stops(spark, small_tables):
+    import time
+
+    from tickwright.schemas import ARCHIVE
+    from tickwright.session import fresh_dir
+    from tickwright.sinks.files import read_bar_table
+    from tickwright.sinks.topic import spool_topic
+    from tickwright.sources.topic import read_topic
+
+    messages = read_topic(spark, path=f"{small_tables}/tick_messages.parquet")
+    topic = fresh_dir(spark, "live-topic")
+    spool_topic(spark, messages, topic, rows_per_file=1000)
+    root = fresh_dir(spark, "live")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    group = jobs.start_pipeline(spark, topic, root, bar_trigger="1 second", archive_trigger="1 second",
+                                rocksdb_state=False)
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            done = os.path.isdir(f"{root}/ticks/parquet") and spark.read.schema(ARCHIVE).parquet(
+                f"{root}/ticks/parquet").count() == 2400
+            if done and os.path.isdir(f"{root}/bars/csv") and read_bar_table(
+                    spark, f"{root}/bars/csv", fmt="csv").count() == read_bar_table(
+                    spark, f"{root}/bars/parquet").count() > 0:
+                break
+            time.sleep(2)
+    finally:
+        group.stop()
+    assert not any(q.isActive for q in group.queries)
+    assert spark.read.schema(ARCHIVE).parquet(f"{root}/ticks/parquet").count() == 2400
+    assert read_bar_table(spark, f"{root}/bars/parquet").count() > 0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) == provider

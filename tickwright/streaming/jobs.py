@@ -260,37 +260,65 @@ def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_pipeline(spark: SparkSession, topic_path: str | None, root: str, *,
                    servers: str | None = None, group_prefix: str | None = None,
                    bar_trigger: str = "1 minute", archive_trigger: str = "30 seconds",
-                   max_per_trigger: int = 10_000) -> StreamGroup:
+                   max_per_trigger: int = 10_000, rocksdb_state: bool = True) -> StreamGroup:
     """Start the live ingest: archive (Parquet, then CSV copy), final bars
     (Parquet, then CSV copy). Returns the group; ``wait()`` raises the first
-    failure after stopping the other queries."""
+    failure after stopping the other queries.
+
+    With ``rocksdb_state`` the dedup and window state live in RocksDB (off the
+    JVM heap, spilling to local disk) unless the session already names a state
+    store; a checkpoint keeps the provider it was started with.
+    """
+    pin_utc(spark)
+    if rocksdb_state and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     def source():
         return topic_stream(spark, topic_path, servers=servers, max_per_trigger=max_per_trigger,
                             files_per_trigger=None if servers else 1, group_prefix=group_prefix)
 
-    writers = [
-        with_trigger(archive_writer(source(), root), archive_trigger),
-        with_trigger(csv_mirror_writer(spark, f"{root}/ticks/parquet", f"{root}/ticks/csv",
-                                       f"{root}/checkpoints/archive_csv", ARCHIVE, name="archive_csv"),
-                     archive_trigger),
-        with_trigger(final_bar_writer(parse_ticks(source()), root), bar_trigger),
-        with_trigger(csv_mirror_writer(spark, f"{root}/bars/parquet", f"{root}/bars/csv",
-                                       f"{root}/checkpoints/bars_csv", BAR, partition_by=["date"],
-                                       name="bars_csv"), bar_trigger),
-    ]
     group = StreamGroup(spark)
     try:
-        for w in writers:
-            group.add(w.start())
+        group.add(with_trigger(archive_writer(source(), root), archive_trigger).start())
+        group.add(with_trigger(final_bar_writer(parse_ticks(source()), root), bar_trigger).start())
+        # A mirror reads only committed files when its source already holds the
+        # sink's metadata log, which the sink creates as it starts.
+        _await_sink_log(group, f"{root}/ticks/parquet")
+        group.add(with_trigger(csv_mirror_writer(
+            spark, f"{root}/ticks/parquet", f"{root}/ticks/csv", f"{root}/checkpoints/archive_csv",
+            ARCHIVE, name="archive_csv"), archive_trigger).start())
+        _await_sink_log(group, f"{root}/bars/parquet")
+        group.add(with_trigger(csv_mirror_writer(
+            spark, f"{root}/bars/parquet", f"{root}/bars/csv", f"{root}/checkpoints/bars_csv",
+            BAR, partition_by=["date"], name="bars_csv"), bar_trigger).start())
     except Exception:
         group.stop()
         raise
     return group
 
 
+def _await_sink_log(group: StreamGroup, path: str, timeout_s: float = 600.0) -> None:
+    """Wait until the file sink writing ``path`` has created its metadata log."""
+    import time
+
+    jvm = group.spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
+    fs = log.getFileSystem(group.spark.sparkContext._jsc.hadoopConfiguration())
+    deadline = time.time() + timeout_s
+    while not fs.exists(log):
+        for q in group.queries:
+            if q.exception() is not None:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed") from q.exception()
+        if time.time() > deadline:
+            raise TimeoutError(f"no sink log under {path} after {timeout_s} s")
+        time.sleep(0.5)
+
+
 # --- capped micro-batches: late ticks, intake limit, restarts ---------------
 
 def _progress_rows(spark: SparkSession, queries) -> DataFrame:
