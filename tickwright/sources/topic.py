@@ -24,8 +24,11 @@ def kafka_options(
     start: str = "earliest",
     max_per_trigger: int | None = None,
     group_prefix: str | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Source options for one topic: earliest offsets, a group id prefix per query."""
+    """Source options for one topic: earliest offsets, a group id prefix per
+    query, and ``minPartitions`` to split a topic with few partitions over
+    more tasks."""
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -36,6 +39,8 @@ def kafka_options(
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
     if group_prefix:
         opts["groupIdPrefix"] = group_prefix
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -55,7 +60,7 @@ def read_topic(
     if servers:
         opts = kafka_options(
             servers, topic, start=start, max_per_trigger=max_per_trigger if stream else None,
-            group_prefix=group_prefix,
+            group_prefix=group_prefix, min_partitions=spark.sparkContext.defaultParallelism,
         )
         reader = spark.readStream if stream else spark.read
         df = reader.format("kafka").options(**opts).load()
@@ -68,5 +73,19 @@ def read_topic(
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         df = stream_path(spark, reader, path)
     else:
-        df = spark.read.schema(MESSAGE).parquet(path)
+        df = spread(spark, spark.read.schema(MESSAGE).parquet(path))
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
+
+
+def spread(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Spread a batch of records over the cluster's cores when the scan yields
+    fewer input splits than that (a large file with few row groups).
+
+    Records are hash-partitioned by broker position, which is deterministic
+    under task retries. A scan with enough splits, as any large table has, is
+    left as it is, so no shuffle is added at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "partition", "offset")
