@@ -40,13 +40,21 @@ DELIVERY = ["timestamp", "partition", "offset"]
 def topic_stream(spark: SparkSession, path: str, *, servers: str | None = None,
                  max_per_trigger: int | None = None, files_per_trigger: int | None = None,
                  group_prefix: str | None = None) -> DataFrame:
-    """The tick topic as a stream from the earliest offset, with a fixed schema."""
+    """The tick topic as a stream from the earliest offset, with a fixed schema.
+
+    A Kafka topic is split over the cluster's cores by ``minPartitions``. A
+    folder standing in for the topic may deliver a micro-batch as one or two
+    large files, so its records are spread by broker position before parsing.
+    """
     pin_utc(spark)
-    return read_topic(
+    records = read_topic(
         spark, path=path, servers=servers, stream=True, start="earliest",
         max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger,
         group_prefix=group_prefix,
     )
+    if servers:
+        return records
+    return records.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
 def _topic(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
