@@ -139,10 +139,10 @@ def test_capped_stream_matches_a_batch_replay_of_its_watermark(spark, small_tabl
     marks = spark.createDataFrame([(k, v) for k, v in late_mark.items()], "batch int, mark timestamp")
     window_end = F.timestamp_micros(
         (F.floor(F.unix_micros("event_time") / F.lit(60_000_000)) + F.lit(1)).cast("long") * F.lit(60_000_000))
-    judged = ticks.join(F.broadcast(marks), "batch").withColumn(
+    checked = ticks.join(F.broadcast(marks), "batch").withColumn(
         "late", F.coalesce(window_end <= F.col("mark"), F.lit(False)))
     final_mark = max(highs.values()) - lag
-    want = price_bars(judged.where(~F.col("late")), "1 minute").where(F.col("window_end") <= F.lit(final_mark))
+    want = price_bars(checked.where(~F.col("late")), "1 minute").where(F.col("window_end") <= F.lit(final_mark))
     got = spark.read.parquet(f"{root}/bars/parquet")
     cols = ["symbol", "window_start", "price_min", "price_max", "price_first", "price_last"]
     assert _rows(got.select(*cols)) == _rows(want.select(*cols))
@@ -151,7 +151,7 @@ def test_capped_stream_matches_a_batch_replay_of_its_watermark(spark, small_tabl
     # Copies within one micro-batch are reduced to one before the watermark
     # filter, so Spark counts late keys per batch, not late rows.
     minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000))
-    late_keys = judged.where("late").groupBy("batch", "symbol", "ts_epoch_ms", minute.alias("m")).count()
+    late_keys = checked.where("late").groupBy("batch", "symbol", "ts_epoch_ms", minute.alias("m")).count()
     assert dropped == late_keys.count() > 0
     ticks.unpersist()
 

@@ -69,7 +69,7 @@ UNION ALL SELECT 'day', {_BAR_COLS} FROM ({DAILY_BARS_SQL})
 # Minute bars breaking a bar law (none, for correct bars); NaN breaks no law.
 BAR_OPEN_WINDOW_CHECK_SQL = f"""
 WITH b AS ({MINUTE_BARS_SQL}),
-judged AS (
+checked AS (
   SELECT symbol, window_start,
     CASE
       WHEN NOT (isnan(price_first) OR isnan(price_last) OR isnan(price_min) OR isnan(price_max))
@@ -82,7 +82,7 @@ judged AS (
     END AS law
   FROM b
 )
-SELECT * FROM judged WHERE law IS NOT NULL
+SELECT * FROM checked WHERE law IS NOT NULL
 """
 
 BAR_GAP_REPORT_SQL = f"""
