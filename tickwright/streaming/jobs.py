@@ -281,7 +281,10 @@ def start_pipeline(spark: SparkSession, topic_path: str | None, root: str, *,
 
     With ``rocksdb_state`` the dedup and window state live in RocksDB (off the
     JVM heap, spilling to local disk) unless the session already names a state
-    store; a checkpoint keeps the provider it was started with.
+    store; a checkpoint keeps the provider it was started with. The number of
+    state partitions is likewise fixed at the first start by
+    ``spark.sql.shuffle.partitions``, so size it for the largest expected
+    micro-batch before that start.
     """
     pin_utc(spark)
     if rocksdb_state and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
