@@ -3,7 +3,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from tickwright.sinks.topic import PRODUCER_OPTIONS, kafka_sink_options, spool_topic
+from tickwright.sinks.topic import PRODUCER_OPTIONS, deliver_files, kafka_sink_options, spool_topic
 from tickwright.sources.topic import kafka_options, read_topic
 
 
@@ -40,3 +40,16 @@ def test_spool_keeps_delivery_order_and_caps_files(spark, small_tables, scratch)
             assert last <= keys[0]
         last = keys[-1]
     assert not glob.glob(f"{scratch}/spool/*.csv")
+
+
+def test_delivered_files_keep_spool_order_across_two_deliveries(spark, small_tables, scratch):
+    messages = read_topic(spark, path=f"{small_tables}/tick_messages.parquet")
+    files = spool_topic(spark, messages, f"{scratch}/spool", rows_per_file=500)
+    target = f"{scratch}/topic"
+    first = deliver_files(spark, files[:2], target)
+    rest = deliver_files(spark, files[2:], target)
+    copies = first + rest
+    assert [os.path.basename(c) for c in copies] == [os.path.basename(f) for f in files]
+    times = [os.path.getmtime(c) for c in copies]
+    assert times == sorted(times) and len(set(times)) == len(times)
+    assert spark.read.parquet(target).count() == messages.count()

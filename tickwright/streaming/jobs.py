@@ -24,7 +24,7 @@ from tickwright.plans.archive import archive_rows
 from tickwright.schemas import ARCHIVE, BAR, TICK_FIELDS
 from tickwright.session import fresh_dir, pin_utc
 from tickwright.sinks.files import CSV_OPTIONS, read_bar_table, read_csv_table
-from tickwright.sinks.topic import publish, spool_topic
+from tickwright.sinks.topic import deliver_files, publish, spool_topic
 from tickwright.sources.tables import read_table, read_table_stream, table_path
 from tickwright.sources.topic import read_topic
 from tickwright.streaming.bars import stream_bars
@@ -380,24 +380,38 @@ def stream_late_tick_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_resume_after_stop(spark: SparkSession, tables_dir: str, *, rows_per_batch: int = 5_000,
                            stop_after: int = 2) -> DataFrame:
-    """Final bars of a stream stopped after ``stop_after`` committed batches and
-    restarted twice on its checkpoint (the second restart finds nothing new)."""
+    """Final bars of a stream stopped while the topic holds only its first
+    ``stop_after`` micro-batches, then restarted twice on its checkpoint after
+    the rest arrives (the second restart finds nothing new).
+
+    The first run uses a processing-time trigger and is stopped as a live
+    query is: once it has committed the last batch it can see, possibly in
+    the middle of a following no-data batch. The result equals one
+    uninterrupted run over the whole topic (:func:`uninterrupted_capped_bars`).
+    """
+    if stop_after < 1:
+        raise ValueError("stop_after must be at least 1")
+    pin_utc(spark)
     root = fresh_dir(spark, "resume-bars")
-    source = _capped_topic(spark, tables_dir, root, rows_per_batch)
-    writer = final_bar_writer(parse_ticks(source), root)
+    spooled = spool_topic(spark, read_topic(spark, path=table_path(tables_dir, "tick_messages")),
+                          f"{root}/spool", rows_per_file=rows_per_batch)
+    topic = f"{root}/topic"
+    deliver_files(spark, spooled[:stop_after], topic)
+    writer = final_bar_writer(parse_ticks(topic_stream(spark, topic, files_per_trigger=1)), root)
     query = writer.trigger(processingTime="0 seconds").start()
     try:
         while query.isActive:
             progress = query.lastProgress
-            if progress and int(progress["batchId"]) >= stop_after - 1:
+            if progress and int(progress["batchId"]) >= min(stop_after, len(spooled)) - 1:
                 break
             query.awaitTermination(0.2)
         if query.exception():
             raise RuntimeError("bar stream failed") from query.exception()
     finally:
         query.stop()
+    deliver_files(spark, spooled[stop_after:], topic)
     for _ in range(2):
-        restarted = final_bar_writer(parse_ticks(topic_stream(spark, f"{root}/topic", files_per_trigger=1)), root)
+        restarted = final_bar_writer(parse_ticks(topic_stream(spark, topic, files_per_trigger=1)), root)
         run_until_done(spark, [restarted])
     return read_bar_table(spark, f"{root}/bars/parquet")
 
