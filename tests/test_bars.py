@@ -98,3 +98,14 @@ def test_bars_ignore_order_and_replays(spark, ticks, seed):
             assert math.isclose(a[k]["price_avg"], b[k]["price_avg"], rel_tol=1e-12)
     bars = price_bars(parse_ticks(messages(spark, unique)), "1 minute")
     assert bar_law_violations(bars).count() == 0
+
+
+def test_each_law_has_a_bar_that_breaks_it(spark):
+    """Bars with one fault each, and one whose average is off by rounding alone."""
+    good = {"symbol": "A", "price_min": 0.1, "price_max": 0.1, "price_avg": 0.10000000000000002, "price_first": 0.1,
+            "price_last": 0.1, "start": "2026-03-02 14:30:00", "end": "2026-03-02 14:31:00", "date": "2026-03-02"}
+    faults = [{}, {"price_last": 0.2}, {"price_avg": 0.11}, {"end": "2026-03-02 14:32:00"}, {"date": "2026-03-03"}]
+    rows = [good | fault | {"symbol": str(k)} for k, fault in enumerate(faults)]
+    bars = spark.createDataFrame(rows).selectExpr("*", "timestamp(start) window_start", "timestamp(end) window_end")
+    found = {r["symbol"]: r["law"] for r in bar_law_violations(bars).collect()}
+    assert found == {"1": "open_close_range", "2": "avg_range", "3": "window_size", "4": "date"}

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Accepted instant text: date, 'T' or a space, hh:mm:ss, an optional fraction
 # of up to six digits and an optional zone, 'Z' or +hh:mm / -hh:mm.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Render pattern: UTC with six decimals and a +00:00 offset.
 ISO_RENDER = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"

@@ -151,20 +151,22 @@ def bar_law_violations(bars: DataFrame, size: str = "1 minute") -> DataFrame:
     """Bars breaking a law, with the first broken law's name.
 
     Laws: open and close within [low, high]; average within it; the window is
-    ``size`` long; ``date`` is the window start's UTC day. NaN breaks no law.
+    ``size`` long; ``date`` is the window start's UTC day. NaN breaks no law, nor
+    does an average that lies outside by rounding alone.
     """
     size_us = duration_micros(size)
     lo, hi = F.col("price_min"), F.col("price_max")
 
-    def outside(c: Column) -> Column:
-        bad = (c < lo) | (c > hi)
+    def outside(c: Column, slack: float = 0.0) -> Column:
+        allowed = F.lit(slack) * F.greatest(F.abs(lo), F.abs(hi))
+        bad = (c < lo - allowed) | (c > hi + allowed)
         nan = F.isnan(c) | F.isnan(lo) | F.isnan(hi)
         return F.coalesce(bad & ~nan, F.lit(False))
 
     span = F.unix_micros(F.col("window_end")) - F.unix_micros(F.col("window_start"))
     law = (
         F.when(outside(F.col("price_first")) | outside(F.col("price_last")), "open_close_range")
-        .when(outside(F.col("price_avg")), "avg_range")
+        .when(outside(F.col("price_avg"), 1e-9), "avg_range")
         .when(~F.coalesce(span == F.lit(size_us), F.lit(False)), "window_size")
         .when(
             ~F.coalesce(

@@ -10,6 +10,7 @@ from tickwright.schemas import TICK, TICK_FIELDS
 
 # Broker columns that identify and order a record; carried through parsing.
 DELIVERY = ["partition", "offset", "timestamp"]
+_TICK = TICK.simpleString()
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -18,31 +19,56 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return messages.select(*keep, decode_utf8(F.col("value")).alias("value"))
 
 
-def _tick_struct(text: Column) -> Column:
-    """The payload text parsed as one JSON object with the tick schema.
+_STRICT = {"allowSingleQuotes": "false"}
 
-    Spark's JSON reader already gives nulls for text that is not an object and
-    keeps the readable fields of a record whose other fields have the wrong
-    type. A payload that is not valid UTF-8 counts as unreadable.
+
+def _one_object(text: Column, kind: str) -> Column:
+    """The payload text as one JSON object of type ``kind``, in an array of one; else null in it.
+
+    The text is read as the first of two elements of a JSON array. So a second
+    object, or anything else after the first, makes it unreadable. A readable
+    object keeps the fields whose types fit, the others are null.
     """
-    return F.when(F.is_valid_utf8(text), F.from_json(text, TICK))
+    listed = F.concat(F.lit("["), text, F.lit(",{}]"))
+    parsed = F.when(F.is_valid_utf8(text), F.from_json(listed, f"array<{kind}>", _STRICT))
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, found[0]))
+
+
+_NON_FINITE = r":\s*[+-]?(NaN|Infinity|INF)"
+
+
+def _sent_as_text(text: Column, field: str) -> Column:
+    """Whether a payload's ``field`` is a JSON string. This parses the payload again."""
+    finite = F.regexp_replace(text, _NON_FINITE, ":0")
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(finite), f"$.{field}", "variant"))
+    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
 
 
 def _price(price: Column, text: Column) -> Column:
     """``price``, except that the text "NaN" or "Infinity" sent quoted is text,
     not a number. Only non-finite prices pay for the second look at the payload."""
     special = F.isnan(price) | (F.abs(price) == F.lit(float("inf")))
-    quoted = (
-        F.schema_of_variant(F.variant_get(F.try_parse_json(text), "$.price", "variant"))
-        == F.lit("STRING")
-    )
-    return F.when(special & F.coalesce(quoted, F.lit(False)), F.lit(None)).otherwise(price)
+    return F.when(special & _sent_as_text(text, "price"), F.lit(None)).otherwise(price)
+
+
+def _text_field(value: Column, text: Column, field: str, other: str) -> Column:
+    """``value``, unless it was sent as another type than text.
+
+    Spark's reader gives other values as their JSON text. Only values that look
+    like such text, by the pattern ``other``, pay for a second look at the payload.
+    """
+    return F.when(value.rlike(other) & ~_sent_as_text(text, field), F.lit(None)).otherwise(value)
+
+
+_NOT_SCALAR = r"^(true|false|[\[{][\s\S]*)\z"
+_NOT_TEXT = r"^(true|false|[-+0-9.eE]+|[\[{][\s\S]*)\z"
 
 
 def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Five tick fields plus ``event_time`` from each message; one row per message.
 
-    Unreadable messages stay as rows of nulls. ``event_time`` comes from the ISO
+    Unreadable messages stay as rows of nulls, and so does a field of the wrong
+    type; a numeric symbol counts as its text. ``event_time`` comes from the ISO
     text in ``ts`` (null when it is not a time), never from ``ts_epoch_ms``.
     ``keep`` names broker columns to carry along, such as partition and offset.
 
@@ -53,15 +79,15 @@ def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = list(keep if keep is not None else DELIVERY)
     text = F.col("value").cast("string")
     parsed = messages.select(
-        *keep, text.alias("_text"), F.explode(F.array(_tick_struct(text))).alias("tick")
+        *keep, text.alias("_text"), F.explode(_one_object(text, _TICK)).alias("tick")
     )
     tick = F.col("tick")
     return parsed.select(
         *keep,
-        tick.getField("symbol").alias("symbol"),
+        _text_field(tick.getField("symbol"), F.col("_text"), "symbol", _NOT_SCALAR).alias("symbol"),
         _price(tick.getField("price"), F.col("_text")).alias("price"),
         tick.getField("volume").alias("volume"),
-        tick.getField("ts").alias("ts"),
+        _text_field(tick.getField("ts"), F.col("_text"), "ts", _NOT_TEXT).alias("ts"),
         tick.getField("ts_epoch_ms").alias("ts_epoch_ms"),
         parse_iso_time(tick.getField("ts")).alias("event_time"),
     )
@@ -98,12 +124,8 @@ def quarantine_reason(value: Column, tick: dict[str, Column]) -> Column:
     any_field = None
     for f in TICK_FIELDS:
         any_field = tick[f].isNotNull() if any_field is None else any_field | tick[f].isNotNull()
-    strict = (
-        F.is_valid_utf8(text)
-        & F.from_json(text, "map<string,string>").isNotNull()
-        & F.startswith(F.ltrim(text), F.lit("{"))
-    )
-    is_object = F.when(any_field, F.lit(True)).otherwise(F.coalesce(strict, F.lit(False)))
+    strict = _one_object(text, "map<string,string>")[0].isNotNull()
+    is_object = F.when(any_field, F.lit(True)).otherwise(strict)
     return (
         F.when(value.isNull() | ~is_object, F.lit("unreadable"))
         .when(tick["symbol"].isNull(), F.lit("no_symbol"))
@@ -125,9 +147,3 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return split.where(F.col("reason").isNotNull()).select(
         "partition", "offset", decode_utf8(F.col("value")).alias("value"), "reason"
     )
-
-
-def valid_ticks(messages: DataFrame) -> DataFrame:
-    """Messages that pass every quarantine test, parsed."""
-    split = split_quarantine(messages)
-    return split.where(F.col("reason").isNull()).drop("reason", "value")

@@ -9,13 +9,6 @@ naive UTC timestamp. Other statements build on it.
 # vertical tab, form feed.
 WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
 
-# Text of a JSON value as Spark's string reader gives it: strings as is,
-# other scalars as their JSON text.
-_TEXT_FIELD = """CASE json_type(js, '$.{f}')
-      WHEN 'VARCHAR' THEN js->>'$.{f}'
-      WHEN 'NULL' THEN NULL
-      ELSE json_extract(js, '$.{f}')::VARCHAR END"""
-
 _NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
 _INTEGER_TYPES = "('BIGINT', 'UBIGINT')"
 
@@ -30,12 +23,13 @@ raw_json AS (
 ),
 parsed_fields AS (
   SELECT "partition", "offset", "timestamp", value,
-    {_TEXT_FIELD.format(f='symbol')} AS symbol,
+    CASE WHEN json_type(js, '$.symbol') = 'VARCHAR' THEN js->>'$.symbol'
+         WHEN json_type(js, '$.symbol') IN {_NUMBER_TYPES} THEN json_extract(js, '$.symbol')::VARCHAR END AS symbol,
     CASE WHEN json_type(js, '$.price') IN {_NUMBER_TYPES}
          THEN json_extract(js, '$.price')::DOUBLE END AS price,
     CASE WHEN json_type(js, '$.volume') IN {_INTEGER_TYPES}
          THEN try_cast(json_extract(js, '$.volume') AS BIGINT) END AS volume,
-    {_TEXT_FIELD.format(f='ts')} AS ts,
+    CASE WHEN json_type(js, '$.ts') = 'VARCHAR' THEN js->>'$.ts' END AS ts,
     CASE WHEN json_type(js, '$.ts_epoch_ms') IN {_INTEGER_TYPES}
          THEN try_cast(json_extract(js, '$.ts_epoch_ms') AS BIGINT) END AS ts_epoch_ms
   FROM raw_json
