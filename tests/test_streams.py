@@ -101,19 +101,57 @@ def test_archive_stream_and_preview_keep_every_message(spark, odd_tables):
         decoded.select(F.coalesce("value", F.lit("<null>"))))
 
 
-def test_a_failed_query_stops_the_group(spark, scratch):
+@pytest.mark.parametrize("failing", [0, 1])
+def test_a_failed_query_stops_the_group(spark, scratch, failing):
     topic = f"{scratch}/topic"
     _deliver(spark, topic, [[tick("A", 1.0, "2026-03-02T14:30:00Z")]])
-    good = jobs.topic_stream(spark, topic)
-    bad = good.select(F.raise_error(F.lit("made-up failure")).alias("value"))
+    streams = [jobs.topic_stream(spark, topic) for _ in range(2)]
+    streams[failing] = streams[failing].select(F.raise_error(F.lit("made-up failure")).alias("value"))
     group = StreamGroup(spark)
-    group.add(file_sink(good, f"{scratch}/a", f"{scratch}/ck-a").trigger(processingTime="1 second").start())
-    group.add(file_sink(bad, f"{scratch}/b", f"{scratch}/ck-b").trigger(processingTime="1 second").start())
+    for k, stream in enumerate(streams):
+        group.add(file_sink(stream, f"{scratch}/{k}", f"{scratch}/ck-{k}").trigger(processingTime="1 second").start())
     with pytest.raises(RuntimeError):
-        group.wait(poll_seconds=0.5)
+        group.wait(poll_seconds=30)
     assert not any(q.isActive for q in group.queries)
 
 
+def test_more_batches_than_the_default_history_all_count(spark, small_tables):
+    name = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 2)
+    try:
+        _, queries = jobs._capped_bar_run(spark, small_tables, rows=400)
+        assert spark.conf.get(name) == "2"
+    finally:
+        spark.conf.set(name, before)
+    rows = jobs._progress_rows(spark, queries).where("input_rows > 0").collect()
+    assert len(rows) >= 6 and sum(r["input_rows"] for r in rows) == 2400
+
+
+def test_a_resumed_quarantine_loses_and_repeats_nothing(spark, small_tables, scratch):
+    first = _rows(jobs.stream_tick_quarantine(spark, small_tables, root=scratch))
+    assert _rows(jobs.stream_tick_quarantine(spark, small_tables, root=scratch)) == first
+
+
+def test_one_future_tick_does_not_stop_the_bars(spark, scratch):
+    """A made-up topic of another name, with one tick stamped a year ahead."""
+    topic = f"{scratch}/topic"
+    _deliver(spark, topic, [[tick("A", 1.0, "2026-03-02T15:00:00Z"), tick("A", 9.0, "2027-03-02T15:00:00Z")],
+                            [tick("A", 2.0, "2026-03-02T15:01:00Z")], [tick("A", 3.0, "2026-03-02T15:10:00Z")]])
+    renamed = f"{scratch}/renamed"
+    for file in sorted(glob.glob(f"{topic}/*.parquet"), key=os.path.getmtime):
+        spark.read.parquet(file).withColumn("topic", F.lit("quotes")).coalesce(1).write.mode("append").parquet(renamed)
+    root = f"{scratch}/live"
+    group = jobs.start_pipeline(spark, renamed, root, topic="quotes", window="1 minute", max_ahead="1 day",
+                                bar_trigger="1 second", archive_trigger="1 second", rocksdb_state=False)
+    with group:
+        group.finish(group.queries)
+    bars = spark.read.parquet(f"{root}/bars/parquet")
+    assert {r["price_avg"] for r in bars.collect()} == {1.0, 2.0}
+    assert [r["price"] for r in spark.read.parquet(f"{root}/quarantine").collect()] == [9.0]
+    assert spark.read.parquet(f"{root}/bars/running").where("price_avg = 3.0").count() == 1
+
+
 def test_capped_stream_matches_a_batch_replay_of_its_watermark(spark, small_tables):
     """Brute force: replay the micro-batches in batch mode. A tick in batch k is
     late when its window ends at or before the watermark Spark filters with in

@@ -2,8 +2,13 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tickwright.sinks.topic import PRODUCER_OPTIONS, deliver_files, kafka_sink_options, spool_topic
+from tickwright.functions import parse_iso_time
+from tickwright.operators.bars import price_bars
+from tickwright.operators.messages import parse_ticks
+from tickwright.plans import archive
+from tickwright.sinks.topic import PRODUCER_OPTIONS, kafka_sink_options, spool_topic
 from tickwright.sources.topic import kafka_options, read_topic
 
 
@@ -42,14 +47,18 @@ def test_spool_keeps_delivery_order_and_caps_files(spark, small_tables, scratch)
     assert not glob.glob(f"{scratch}/spool/*.csv")
 
 
-def test_delivered_files_keep_spool_order_across_two_deliveries(spark, small_tables, scratch):
-    messages = read_topic(spark, path=f"{small_tables}/tick_messages.parquet")
-    files = spool_topic(spark, messages, f"{scratch}/spool", rows_per_file=500)
-    target = f"{scratch}/topic"
-    first = deliver_files(spark, files[:2], target)
-    rest = deliver_files(spark, files[2:], target)
-    copies = first + rest
-    assert [os.path.basename(c) for c in copies] == [os.path.basename(f) for f in files]
-    times = [os.path.getmtime(c) for c in copies]
-    assert times == sorted(times) and len(set(times)) == len(times)
-    assert spark.read.parquet(target).count() == messages.count()
+def test_bars_from_a_published_archive_equal_the_backfill(spark, small_tables, scratch):
+    archive.archive_replay_publish(spark, small_tables, f"{scratch}/topic")
+    published = read_topic(spark, path=f"{scratch}/topic")
+    assert published.select("partition", "offset").distinct().count() == published.count()
+    columns = ["symbol", "window_start", "price_min", "price_max", "price_first", "price_last"]
+    bars = price_bars(parse_ticks(published), "1 minute").select(*columns)
+    backfill = archive.archive_bars(parsed_again(archive.archive_ticks(spark, small_tables))).select(*columns)
+    assert bars.count() == backfill.count() > 0
+    keys = ["symbol", "window_start", "price_min", "price_max"]
+    assert bars.select(*keys).exceptAll(backfill.select(*keys)).isEmpty()
+
+
+def parsed_again(ticks):
+    """Archive rows with the time that their text denotes, as a consumer of the messages sees them."""
+    return ticks.withColumn("event_time", parse_iso_time(F.col("ts")))

@@ -140,26 +140,18 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how)
 
 
-# Above this many touched days the stored ticks are not pre-filtered by day.
-_MAX_DAYS_LISTED = 3660
-
-
-def _touched_days(bucketed: DataFrame) -> list[dt.date] | None:
+def _touched_days(bucketed: DataFrame) -> list[dt.date]:
     """UTC days holding a window of the new ticks; one row per day reaches the
     driver, so the list is bounded by the calendar, not by the data."""
     day = F.to_date(F.timestamp_micros(F.col("window_us")))
-    rows = bucketed.select(day.alias("d")).distinct().limit(_MAX_DAYS_LISTED + 1).collect()
-    if len(rows) > _MAX_DAYS_LISTED:
-        return None
+    rows = bucketed.select(day.alias("d")).distinct().collect()
     return sorted(r["d"] for r in rows if r["d"] is not None)
 
 
-def _within_days(df: DataFrame, time_col: str, days: list[dt.date] | None, reach_us: int) -> DataFrame:
+def _within_days(df: DataFrame, time_col: str, days: list[dt.date], reach_us: int) -> DataFrame:
     """Rows whose ``time_col`` falls in a window starting on one of ``days``
     (UTC): ranges of consecutive days, each extended by ``reach_us`` for a
     window that runs past midnight. Parquet readers use them to skip row groups."""
-    if days is None:
-        return df
     if not days:
         return df.where(F.lit(False))
     ranges, start, prev = [], days[0], days[0]
@@ -214,22 +206,14 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     write_table(rebuilt, staging)
     fresh = spark.read.parquet(staging)
     current = read_bar_table(spark, table_dir)
-    if days is not None:
-        current = current.where(F.col("date").isin([d.isoformat() for d in days]))
-    else:
-        current = current.join(fresh.select("date").distinct(), "date", "left_semi")
+    current = current.where(F.col("date").isin([d.isoformat() for d in days]))
     kept = _null_safe_join(
         current, fresh.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti",
     )
     merged = kept.select(*BAR_COLUMNS).unionByName(fresh.select(*BAR_COLUMNS))
     staged_merge = fresh_dir(spark, "bar-merge-dates")
     write_table(merged, staged_merge, partition_by=["date"])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_bars(read_bar_table(spark, staged_merge), table_dir, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_bars(read_bar_table(spark, staged_merge), table_dir, mode="overwrite")
 
 
 def bar_late_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -24,13 +24,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or one
-    already given to ``SparkContext.setCheckpointDir``). Only where neither is
-    set, as in a local session, a private folder is created and registered.
+    already given to ``SparkContext.setCheckpointDir``). Where neither is set, a
+    local session gets a private folder; on a cluster, whose machines share no
+    local folder, this is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickwright-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -41,10 +41,11 @@ def write_table(
     partition_by: Sequence[str] | None = None,
     mode: str = "append",
 ) -> None:
-    """Write ``df`` as Parquet under ``path``, optionally partitioned."""
+    """Write ``df`` as Parquet under ``path``, optionally partitioned; ``overwrite``
+    replaces only the partitions that ``df`` holds."""
     writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -109,14 +110,8 @@ def compact_partitions(spark: SparkSession, path: str, staging: str, *, partitio
     table = spark.read.parquet(path)
     clustered = table.repartitionByRange(F.col(partition_col))
     write_table(clustered, staging, partition_by=[partition_col], mode="overwrite")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged = spark.read.parquet(staging)
-        write_table(staged.repartitionByRange(F.col(partition_col)), path,
-                    partition_by=[partition_col], mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged = spark.read.parquet(staging)
+    write_table(staged.repartitionByRange(F.col(partition_col)), path, partition_by=[partition_col], mode="overwrite")
     return spark.read.parquet(path)
 
 

@@ -9,7 +9,7 @@ Within one micro-batch Spark keeps an arbitrary copy of a key. Where copies
 may differ and a rule picks the survivor (earliest delivered, earliest
 stored), :func:`earliest_per_key` first reduces each micro-batch to the least
 copy per key: rows are hash-partitioned by key, so every copy of a key in the
-batch meets in one task, where its Arrow batches are sorted and reduced.
+batch meets in one task, which holds only the survivors so far.
 """
 
 from __future__ import annotations
@@ -24,27 +24,36 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import duration_micros, window_start_micros
 
+_LEAST_REDUCED = 50_000  # rows that are worth a reduction
+
 
 def earliest_per_key(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per micro-batch, one row per ``keys``: the least by ``order_by`` (nulls first).
 
     Null keys form one group. Rows stay in Arrow (a NaN price stays NaN, apart
-    from null). A partition of one micro-batch is reduced at once, so
-    micro-batches should be capped at the source.
+    from null). A task reduces its rows as they come, whenever as many new ones
+    wait as there are survivors, so its memory follows the distinct keys.
     """
     keys, order = list(keys), list(order_by)
 
-    def least(batches):
-        batches = [b for b in batches if b.num_rows]
-        if not batches:
-            return
+    def reduced(batches: list[pa.RecordBatch]) -> pa.Table:
         table = pa.Table.from_batches(batches)
         table = table.sort_by([(c, "ascending") for c in order], null_placement="at_start")
         table = table.append_column("_row", pa.array(np.arange(table.num_rows)))
         firsts = table.group_by(keys, use_threads=False).aggregate([("_row", "min")])
         rows = firsts["_row_min"]
-        kept = table.take(pc.take(rows, pc.sort_indices(rows)))
-        yield from kept.drop_columns(["_row"]).to_batches()
+        return table.take(pc.take(rows, pc.sort_indices(rows))).drop_columns(["_row"])
+
+    def least(batches):
+        held, kept, waiting = [], 0, 0
+        for batch in batches:
+            held.append(batch)
+            waiting += batch.num_rows
+            if waiting >= max(kept, _LEAST_REDUCED):
+                held = reduced(held).to_batches()
+                kept, waiting = sum(b.num_rows for b in held), 0
+        if held:
+            yield from reduced(held).to_batches()
 
     return stream.repartition(*keys).mapInArrow(least, stream.schema)
 

@@ -15,21 +15,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions import duration_micros
 from tickwright.operators.messages import decode_messages, encode_ticks, parse_ticks, split_quarantine
 from tickwright.operators.quotes import resolve_quotes, select_watchlist, to_ticks
 from tickwright.operators.quotes import watchlist_symbols as watchlist_rows
 from tickwright.plans.archive import archive_rows
-from tickwright.schemas import ARCHIVE, BAR, TICK_FIELDS
+from tickwright.schemas import ARCHIVE, BAR, MESSAGE, TICK_FIELDS
 from tickwright.session import fresh_dir, pin_utc
 from tickwright.sinks.files import CSV_OPTIONS, read_bar_table, read_csv_table
-from tickwright.sinks.topic import deliver_files, publish, spool_topic
+from tickwright.sinks.topic import publish, spool_topic
 from tickwright.sources.tables import read_table, read_table_stream, table_path
 from tickwright.sources.topic import read_topic
 from tickwright.streaming.bars import stream_bars
 from tickwright.streaming.dedup import stream_dedup_ticks
-from tickwright.streaming.runner import StreamGroup, file_sink, run_until_done, with_trigger
+from tickwright.streaming.runner import StreamGroup, file_sink, progress_history, run_until_done, with_trigger
 
 LATENESS = "2 minutes"
 DELIVERY = ["timestamp", "partition", "offset"]
@@ -37,38 +38,34 @@ DELIVERY = ["timestamp", "partition", "offset"]
 
 # --- sources ---------------------------------------------------------------
 
-def topic_stream(spark: SparkSession, path: str, *, servers: str | None = None,
+def topic_stream(spark: SparkSession, path: str | None, *, servers: str | None = None,
+                 topic: str = "events", start: str = "earliest",
                  max_per_trigger: int | None = None, files_per_trigger: int | None = None,
                  group_prefix: str | None = None) -> DataFrame:
-    """The tick topic as a stream from the earliest offset, with a fixed schema.
+    """The tick topic as a stream, with a fixed schema; by default from the earliest offset.
 
-    A Kafka topic is split over the cluster's cores by ``minPartitions``. A
-    folder standing in for the topic may deliver a micro-batch as one or two
-    large files, so its records are spread by broker position before parsing.
+    A Kafka topic is split over the cluster's cores by ``minPartitions``; a
+    folder standing in for the topic, by its files' splits.
     """
     pin_utc(spark)
-    records = read_topic(
-        spark, path=path, servers=servers, stream=True, start="earliest",
+    return read_topic(
+        spark, path=path, servers=servers, topic=topic, stream=True, start=start,
         max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger,
         group_prefix=group_prefix,
     )
-    if servers:
-        return records
-    return records.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
 def _topic(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return topic_stream(spark, table_path(tables_dir, "tick_messages"), **kw)
 
 
-def _capped_topic(spark: SparkSession, tables_dir: str, root: str, rows: int) -> DataFrame:
-    """The topic spooled into files of at most ``rows`` records, read one file
-    per micro-batch (the file stand-in for ``maxOffsetsPerTrigger``)."""
+def _spooled_topic(spark: SparkSession, tables_dir: str, root: str, rows: int) -> tuple[str, list[str]]:
+    """The topic in a folder of files of at most ``rows`` records, and these files.
+    A stream that reads one per micro-batch stands in for ``maxOffsetsPerTrigger``."""
     pin_utc(spark)
     spool = f"{root}/topic"
-    spool_topic(spark, read_topic(spark, path=table_path(tables_dir, "tick_messages")), spool,
-                rows_per_file=rows)
-    return topic_stream(spark, spool, files_per_trigger=1)
+    messages = read_topic(spark, path=table_path(tables_dir, "tick_messages"))
+    return spool, spool_topic(spark, messages, spool, rows_per_file=rows)
 
 
 # --- writers ---------------------------------------------------------------
@@ -222,9 +219,12 @@ def stream_tick_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ticks")
 
 
-def stream_tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid ticks and the quarantine, each appended to its own table."""
-    root = fresh_dir(spark, "quarantine-stream")
+def stream_tick_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Valid ticks and the quarantine, each appended to its own table; returns the latter.
+
+    A later call with the same ``root`` goes on where the last one stopped.
+    """
+    root = root or fresh_dir(spark, "quarantine-stream")
     split = split_quarantine(_topic(spark, tables_dir))
     bad = split.where(F.col("reason").isNotNull()).select(
         "partition", "offset", F.make_valid_utf8(F.col("value").cast("string")).alias("value"), "reason"
@@ -239,22 +239,21 @@ def stream_tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive and bar queries started together on one topic; rows per sink.
+    """Archive and bar queries on one topic, in Parquet and CSV; rows per sink.
 
-    The Parquet queries run as one group (a failure stops the other and is
-    raised); the CSV copies of both tables then run as a second group.
+    All four queries start together. Those that copy a Parquet table to CSV run
+    on until they have all of it. A failure stops the others and is raised.
     """
     root = fresh_dir(spark, "fanout")
-    run_until_done(spark, [
-        archive_writer(_topic(spark, tables_dir), root),
-        final_bar_writer(parse_ticks(_topic(spark, tables_dir)), root),
-    ])
-    run_until_done(spark, [
-        csv_mirror_writer(spark, f"{root}/ticks/parquet", f"{root}/ticks/csv",
-                          f"{root}/checkpoints/archive_csv", ARCHIVE, name="archive_csv"),
-        csv_mirror_writer(spark, f"{root}/bars/parquet", f"{root}/bars/csv",
-                          f"{root}/checkpoints/bars_csv", BAR, partition_by=["date"], name="bars_csv"),
-    ])
+    group = StreamGroup(spark)
+    with group:
+        sinks = [
+            group.add(archive_writer(_topic(spark, tables_dir), root).trigger(availableNow=True).start()),
+            group.add(final_bar_writer(parse_ticks(_topic(spark, tables_dir)), root).trigger(availableNow=True).start()),
+        ]
+        copies = _start_mirrors(spark, group, root, "1 second", "1 second")
+        group.wait(sinks)
+        group.finish(copies)
     counts = [
         ("archive_parquet", spark.read.schema(ARCHIVE).parquet(f"{root}/ticks/parquet")),
         ("archive_csv", read_csv_table(spark, f"{root}/ticks/csv", ARCHIVE)),
@@ -271,13 +270,40 @@ def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _start_mirrors(spark: SparkSession, group: StreamGroup, root: str, archive_trigger: str,
+                   bar_trigger: str) -> list[StreamingQuery]:
+    """Start the CSV copies of the archive and the bar table under ``root``.
+
+    A copy reads only committed files when its source already holds the sink's
+    metadata log, which the sink creates as it starts.
+    """
+    copies = []
+    for table, schema, dates, trigger in (("ticks", ARCHIVE, None, archive_trigger), ("bars", BAR, ["date"], bar_trigger)):
+        _await_sink_log(group, f"{root}/{table}/parquet")
+        writer = csv_mirror_writer(spark, f"{root}/{table}/parquet", f"{root}/{table}/csv",
+                                   f"{root}/checkpoints/{table}_csv", schema, partition_by=dates, name=f"{table}_csv")
+        copies.append(group.add(with_trigger(writer, trigger).start()))
+    return copies
+
+
 def start_pipeline(spark: SparkSession, topic_path: str | None, root: str, *,
-                   servers: str | None = None, group_prefix: str | None = None,
-                   bar_trigger: str = "1 minute", archive_trigger: str = "30 seconds",
-                   max_per_trigger: int = 10_000, rocksdb_state: bool = True) -> StreamGroup:
-    """Start the live ingest: archive (Parquet, then CSV copy), final bars
-    (Parquet, then CSV copy). Returns the group; ``wait()`` raises the first
-    failure after stopping the other queries.
+                   servers: str | None = None, topic: str = "events", start: str = "earliest",
+                   group_prefix: str | None = None, window: str = "1 minute", lateness: str = LATENESS,
+                   max_ahead: str | None = None, bar_trigger: str = "1 minute",
+                   archive_trigger: str = "30 seconds", max_per_trigger: int | None = None,
+                   files_per_trigger: int | None = None, rocksdb_state: bool = True) -> StreamGroup:
+    """Start the live ingest of one topic and return its queries as a group:
+
+    the archive and the final bars of ``window`` (each in Parquet, with a CSV
+    copy), running bars as versions under ``bars/running``, and a console
+    preview of some messages of each batch. ``wait()`` raises the first failure
+    after stopping the other queries.
+
+    Intake is uncapped unless ``max_per_trigger`` (Kafka) or
+    ``files_per_trigger`` says otherwise. A tick stamped far in the future
+    would move the watermark past all others; with ``max_ahead``, ticks further
+    ahead of their broker time than this count in no bar and go to
+    ``quarantine`` instead.
 
     With ``rocksdb_state`` the dedup and window state live in RocksDB (off the
     JVM heap, spilling to local disk) unless the session already names a state
@@ -289,27 +315,29 @@ def start_pipeline(spark: SparkSession, topic_path: str | None, root: str, *,
     pin_utc(spark)
     if rocksdb_state and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    def source():
-        return topic_stream(spark, topic_path, servers=servers, max_per_trigger=max_per_trigger,
-                            files_per_trigger=None if servers else 1, group_prefix=group_prefix)
 
+    def source() -> DataFrame:
+        return topic_stream(spark, topic_path, servers=servers, topic=topic, start=start,
+                            max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger,
+                            group_prefix=group_prefix)
+
+    far = F.lit(False)
+    if max_ahead:
+        ahead = F.unix_micros("event_time") - F.unix_micros("timestamp")
+        far = F.coalesce(ahead > duration_micros(max_ahead), F.lit(False))
+    ticks = parse_ticks(source()).where(~far)
+    running = stream_bars(ticks, window, lateness, order_by=DELIVERY, with_date=False)
     group = StreamGroup(spark)
-    try:
+    with group:
         group.add(with_trigger(archive_writer(source(), root), archive_trigger).start())
-        group.add(with_trigger(final_bar_writer(parse_ticks(source()), root), bar_trigger).start())
-        # A mirror reads only committed files when its source already holds the
-        # sink's metadata log, which the sink creates as it starts.
-        _await_sink_log(group, f"{root}/ticks/parquet")
-        group.add(with_trigger(csv_mirror_writer(
-            spark, f"{root}/ticks/parquet", f"{root}/ticks/csv", f"{root}/checkpoints/archive_csv",
-            ARCHIVE, name="archive_csv"), archive_trigger).start())
-        _await_sink_log(group, f"{root}/bars/parquet")
-        group.add(with_trigger(csv_mirror_writer(
-            spark, f"{root}/bars/parquet", f"{root}/bars/csv", f"{root}/checkpoints/bars_csv",
-            BAR, partition_by=["date"], name="bars_csv"), bar_trigger).start())
-    except Exception:
-        group.stop()
-        raise
+        group.add(with_trigger(final_bar_writer(ticks, root, size=window, lateness=lateness), bar_trigger).start())
+        _start_mirrors(spark, group, root, archive_trigger, bar_trigger)
+        versions = _versions_writer(running, f"{root}/bars/running", f"{root}/checkpoints/running", "running")
+        group.add(with_trigger(versions, bar_trigger).start())
+        group.add(with_trigger(preview(decode_messages(source())), archive_trigger).start())
+        if max_ahead:
+            refused = file_sink(parse_ticks(source()).where(far), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
+            group.add(with_trigger(refused, archive_trigger).start())
     return group
 
 
@@ -334,10 +362,13 @@ def _await_sink_log(group: StreamGroup, path: str, timeout_s: float = 600.0) ->
 
 def _progress_rows(spark: SparkSession, queries) -> DataFrame:
     """Per micro-batch of the given queries: id, input rows, rows dropped behind
-    the watermark, and the watermark after the batch."""
+    the watermark, and the watermark after the batch. Fails if a batch is missing."""
     rows = []
     for q in queries:
-        for p in q.recentProgress:
+        progress = q.recentProgress
+        if {p.batchId for p in progress} != set(range(len({p.batchId for p in progress}))):
+            raise RuntimeError("the query's progress history lacks some of its batches")
+        for p in progress:
             dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
             wm = (p.eventTime or {}).get("watermark")
             rows.append((int(p.batchId), int(p.numInputRows), int(dropped), wm))
@@ -348,8 +379,10 @@ def _progress_rows(spark: SparkSession, queries) -> DataFrame:
 
 def _capped_bar_run(spark: SparkSession, tables_dir: str, rows: int = 10_000):
     root = fresh_dir(spark, "capped-bars")
-    ticks = parse_ticks(_capped_topic(spark, tables_dir, root, rows))
-    queries = run_until_done(spark, [final_bar_writer(ticks, root)])
+    spool, files = _spooled_topic(spark, tables_dir, root, rows)
+    ticks = parse_ticks(topic_stream(spark, spool, files_per_trigger=1))
+    with progress_history(spark, 2 * len(files) + 10):
+        queries = run_until_done(spark, [final_bar_writer(ticks, root)])
     return root, queries
 
 
@@ -380,9 +413,9 @@ def stream_late_tick_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_resume_after_stop(spark: SparkSession, tables_dir: str, *, rows_per_batch: int = 5_000,
                            stop_after: int = 2) -> DataFrame:
-    """Final bars of a stream stopped while the topic holds only its first
-    ``stop_after`` micro-batches, then restarted twice on its checkpoint after
-    the rest arrives (the second restart finds nothing new).
+    """Final bars of a stream stopped while it can see only the topic's first
+    ``stop_after`` files, then restarted twice on its checkpoint with the whole
+    topic in sight (the second restart finds nothing new).
 
     The first run uses a processing-time trigger and is stopped as a live
     query is: once it has committed the last batch it can see, possibly in
@@ -393,25 +426,25 @@ def bars_resume_after_stop(spark: SparkSession, tables_dir: str, *, rows_per_bat
         raise ValueError("stop_after must be at least 1")
     pin_utc(spark)
     root = fresh_dir(spark, "resume-bars")
-    spooled = spool_topic(spark, read_topic(spark, path=table_path(tables_dir, "tick_messages")),
-                          f"{root}/spool", rows_per_file=rows_per_batch)
-    topic = f"{root}/topic"
-    deliver_files(spark, spooled[:stop_after], topic)
-    writer = final_bar_writer(parse_ticks(topic_stream(spark, topic, files_per_trigger=1)), root)
-    query = writer.trigger(processingTime="0 seconds").start()
+    spool, files = _spooled_topic(spark, tables_dir, root, rows_per_batch)
+    names = ",".join(f.rsplit("/", 1)[-1] for f in files[:stop_after])
+    first = (
+        spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1)
+        .option("pathGlobFilter", f"{{{names}}}").parquet(spool)
+    )
+    query = final_bar_writer(parse_ticks(first), root).trigger(processingTime="0 seconds").start()
     try:
         while query.isActive:
             progress = query.lastProgress
-            if progress and int(progress["batchId"]) >= min(stop_after, len(spooled)) - 1:
+            if progress and int(progress["batchId"]) >= min(stop_after, len(files)) - 1:
                 break
             query.awaitTermination(0.2)
         if query.exception():
             raise RuntimeError("bar stream failed") from query.exception()
     finally:
         query.stop()
-    deliver_files(spark, spooled[stop_after:], topic)
     for _ in range(2):
-        restarted = final_bar_writer(parse_ticks(topic_stream(spark, topic, files_per_trigger=1)), root)
+        restarted = final_bar_writer(parse_ticks(topic_stream(spark, spool, files_per_trigger=1)), root)
         run_until_done(spark, [restarted])
     return read_bar_table(spark, f"{root}/bars/parquet")
 
@@ -467,16 +500,18 @@ def stream_archive_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str = "default",
-                         *, servers: str | None = None) -> DataFrame:
+                         *, servers: str | None = None, topic: str = "events", root: str | None = None) -> DataFrame:
     """Publish watched quote snapshots as tick messages as they arrive.
 
     Each micro-batch is resolved as a table: the watchlist filter, fallback
     fields, and the history fill against closes of that batch's time range
     (the as-of join needs a window, so it runs per micro-batch). A retried
-    batch republishes its messages: at least once.
+    batch republishes its messages: at least once. A later call with the same
+    ``root`` goes on where the last one stopped. Returns the messages published
+    under ``root`` so far, also where a broker gets them.
     """
     pin_utc(spark)
-    root = fresh_dir(spark, "quote-publish-stream")
+    root = root or fresh_dir(spark, "quote-publish-stream")
     settings = read_table(spark, tables_dir, "ticker_settings")
     listed = watchlist_rows(settings).where(F.col("name") == F.lit(deployment)).select("symbol")
     closes = read_table(spark, tables_dir, "minute_closes")
@@ -494,10 +529,10 @@ def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str =
                     & (F.col("bar_time") <= F.lit(span["hi"]))
                 )
             messages = encode_ticks(to_ticks(resolve_quotes(batch, near)))
+            sent = f"{root}/topic/batch_id={batch_id}"
+            messages.write.mode("overwrite").parquet(sent)
             if servers:
-                publish(messages, servers=servers)
-            else:
-                messages.write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
+                publish(spark.read.parquet(sent), servers=servers, topic=topic)
         finally:
             batch.unpersist()
 
@@ -509,9 +544,6 @@ def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str =
     query.awaitTermination()
     if query.exception():
         raise RuntimeError("quote publish stream failed") from query.exception()
-    if servers:
-        return spark.createDataFrame([], "symbol string, price double, volume bigint, ts string, "
-                                         "ts_epoch_ms bigint, value binary")
     return spark.read.parquet(f"{root}/topic").drop("batch_id")
 
 

@@ -8,8 +8,10 @@ when one fails, the others are stopped and the failure is raised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -46,6 +48,18 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+@contextmanager
+def progress_history(spark: SparkSession, updates: int) -> Iterator[None]:
+    """Have queries that run meanwhile keep at least so many progress updates."""
+    name = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(updates, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class StreamGroup:
     """Queries that start, run and stop as one unit."""
 
@@ -57,6 +71,24 @@ class StreamGroup:
         self.queries.append(query)
         return query
 
+    def __enter__(self) -> StreamGroup:
+        return self
+
+    def __exit__(self, failed, *_) -> None:
+        """Stop all queries if starting or watching them failed."""
+        if failed:
+            self.stop()
+
+    def finish(self, queries: Sequence[StreamingQuery]) -> None:
+        """Let running ``queries`` take in what is there for them, then stop them."""
+        for q in queries:
+            try:
+                q.processAllAvailable()
+            except StreamingQueryException:
+                break
+            q.stop()
+        self.wait(queries)
+
     def stop(self) -> None:
         for q in self.queries:
             if q.isActive:
@@ -69,19 +101,18 @@ class StreamGroup:
                 return q, err
         return None
 
-    def wait(self, poll_seconds: float = 1.0) -> None:
-        """Wait until every query has ended; on the first failure stop the rest and raise."""
-        while any(q.isActive for q in self.queries):
-            for q in self.queries:
-                if q.isActive:
+    def wait(self, queries: Sequence[StreamingQuery] | None = None, poll_seconds: float = 1.0) -> None:
+        """Wait until ``queries`` (by default all) have ended; on the first failure
+        of any query in the group stop the rest and raise."""
+        waiting = self.queries if queries is None else queries
+        try:
+            while any(q.isActive for q in waiting) and not self._failure():
+                for q in waiting:
                     q.awaitTermination(poll_seconds)
-                failed = self._failure()
-                if failed:
-                    self.stop()
-                    query, err = failed
-                    raise RuntimeError(f"streaming query {query.name or query.id} failed") from err
-        failed = self._failure()
-        if failed:
+        except StreamingQueryException:
+            pass  # the failed query is found below, however its failure came to light
+        if failed := self._failure():
+            self.stop()
             query, err = failed
             raise RuntimeError(f"streaming query {query.name or query.id} failed") from err
 
@@ -89,13 +120,10 @@ class StreamGroup:
 def run_until_done(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
     """Start finite queries together and wait for all of them."""
     group = StreamGroup(spark)
-    try:
+    with group:
         for w in writers:
             group.add(w.trigger(availableNow=True).start())
-    except Exception:
-        group.stop()
-        raise
-    group.wait()
+        group.wait()
     return group.queries
 
 
