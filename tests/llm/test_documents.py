@@ -1,5 +1,6 @@
 """Document operators against brute-force versions and round trips. All texts are made up for the tests."""
 
+import base64
 import random
 import re
 import struct
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,13 +44,14 @@ def empty_docs(spark):
 
 def operators(spark):
     labels = spark.createDataFrame([(3, True), (4, False), (None, True)], "doc_id long, rejected boolean")
+    vocab = byte_bpe.vocabulary(tokenizer_file(byte_bpe.RANKS))
     return {
         "languages": lambda d: d.select(language_id.language_of(F.col("text"), language_id.learn_profiles(d))),
         "licences": lambda d: d.select(licenses.licenses_of(F.col("text"))),
         "quality": lambda d: d.select(
             token_quality.text_quality(F.col("text"), tokenizer_file(token_quality.VOCABULARY))
         ),
-        "tokens": lambda d: d.select(byte_bpe.encoded(F.col("text"), tokenizer_file(byte_bpe.RANKS))),
+        "tokens": lambda d: d.select(byte_bpe.encoded(F.col("text"), vocab, byte_bpe.frequent_words(d[["text"]], vocab))),
         "sites": lambda d: site_quality.rejection(d, labels)[0],
         "personal data": lambda d: d.select(
             personal_data.personal_data(F.col("text"), personal_data.learn_potentials(d))
@@ -126,13 +129,24 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 300 and {r["query_id"] for r in found} == set(range(0, 600, 20))
 
 
-def test_tokens_round_trip_and_match_the_library():
-    codec, rng = byte_bpe.Codec(tokenizer_file(byte_bpe.RANKS)), random.Random(1)
-    for _ in range(3000):
-        text = "".join(rng.choices(["a", "é", " ", " ", "\n", "1", "'s", "!", "漢", "\x85", "\x1f"], k=rng.randrange(14)))
-        ids = codec._merges.encode_ordinary(text)
-        assert codec.encode(text) == struct.pack(f"<{len(ids)}I", *ids)
-        assert codec.decode(codec.encode(text)) == text.encode()
+def test_tokens_round_trip_and_match_the_library(spark):
+    ranks_file, rng = tokenizer_file(byte_bpe.RANKS), random.Random(1)
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    pattern = byte_bpe.SPLIT_PATTERN.removeprefix("(?U)")
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    parts = ["a", "é", " ", " ", "\n", "1", "'s", "!", "漢", "\x85", "\x1f", "the", "ing", "‹", "›", "•", "\0"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
+    texts += [None, "", "x" * 50_000, "ab" * 999, "".join(rng.choices("abcdefgh", k=2_000)), "one two " * 5_000]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    vocab = byte_bpe.vocabulary(ranks_file)
+    for known in (byte_bpe.frequent_words(docs, vocab, 50), byte_bpe.frequent_words(docs.limit(0), vocab)):
+        ids = docs.select("text", F.explode(F.array(byte_bpe.encoded(F.col("text"), vocab, known))).alias("ids"))
+        found = ids.select("text", "ids", byte_bpe.id_bytes(F.col("ids"), vocab), byte_bpe.decoded(F.col("ids"), vocab))
+        for text, ids, packed, decoded in found.collect():
+            assert ids == library.encode_ordinary(text or "")
+            assert packed == struct.pack(f"<{len(ids)}I", *ids)
+            assert decoded == (text or "").encode()
 
 
 def test_site_shares_shrink_with_few_labels(spark):
