@@ -6,11 +6,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickwright.operators.bars import price_bars
 from tickwright.plans import bar_tables, bars
+from tickwright.plans.archive import archive_bars, archive_ticks
 from tickwright.schemas import ARCHIVE, ARCHIVE_COLUMNS
 from tickwright.session import fresh_dir
 from tickwright.sinks.files import compact_partitions, read_bar_table, read_csv_table, write_bars, write_csv, write_table
 
+TICK_COPIES = ("symbol string, price double, ts_epoch_ms bigint, event_time timestamp, arrived timestamp, "
+               "partition int, offset bigint")
+
 
 def test_csv_round_trip_keeps_text_nulls_nan_and_microseconds(spark, scratch):
     # Made-up archive rows with awkward text.
@@ -63,10 +68,52 @@ def test_in_place_rewrites_refuse_foreign_tables(spark, small_tables, scratch):
         compact_partitions(spark, table, fresh_dir(spark, "staging"))
 
 
+def test_existing_tables_are_compacted_and_merged_into_new_folders(spark, small_tables, scratch):
+    table = f"{scratch}/bars"
+    write_table(archive_bars(archive_ticks(spark, small_tables)).repartition(6), table, partition_by=["date"])
+    files, rows = sorted(glob.glob(f"{table}/*/*.parquet")), read_bar_table(spark, table).count()
+
+    bar_tables.bar_partition_compaction(spark, small_tables, table, f"{scratch}/compacted")
+    assert read_bar_table(spark, f"{scratch}/compacted").exceptAll(read_bar_table(spark, table)).count() == 0
+    assert read_bar_table(spark, f"{scratch}/compacted").count() == rows
+    assert len(glob.glob(f"{scratch}/compacted/*/*.parquet")) < len(files)
+
+    merged = bar_tables.bar_late_upsert(spark, small_tables, table, f"{scratch}/merged")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, bar_tables.bar_late_upsert(spark, small_tables).collect()))
+    assert sorted(glob.glob(f"{table}/*/*.parquet")) == files
+
+
+def test_merged_copies_of_one_batch_tie_the_same_way(spark):
+    at = dt.datetime(2026, 3, 3, 12, 0)
+    # Made-up copies of one tick, stored in one batch with different prices.
+    copies = [("A", price, 1, at, at, None, None) for price in (12.0, 10.0, 11.0)]
+    late = spark.createDataFrame([("A", 20.0, 2, at, at, 0, 7)], TICK_COPIES)
+    for order in (copies, copies[::-1]):
+        stored, table = spark.createDataFrame(order, TICK_COPIES), fresh_dir(spark, "bars")
+        write_bars(price_bars(stored, order_by=("arrived",)), table)
+        bar_tables.merge_late_ticks(spark, table, stored, late)
+        (bar,) = read_bar_table(spark, table).collect()
+        assert (bar["price_min"], bar["price_max"]) == (10.0, 20.0)
+
+
+def test_reconciling_names_each_kind_of_difference(spark):
+    start = dt.datetime(2026, 3, 3, 12, 0)
+    schema = "symbol string, window_start timestamp, " + ", ".join(
+        f"price_{m} double" for m in ("avg", "min", "max", "first", "last"))
+
+    def table(**lows):
+        return spark.createDataFrame([(s, start, 2.0, low, 3.0, 2.0, 2.0) for s, low in lows.items()], schema)
+
+    found = bar_tables.reconcile_bars(
+        table(SAME=1.0, NAN=math.nan, LOW=1.0, LEFT=1.0), table(SAME=1.0, NAN=math.nan, LOW=1.5, RIGHT=1.0),
+        left_name="stream", right_name="archive")
+    assert {r["symbol"]: r["status"] for r in found.collect()} == {
+        "LOW": "differ", "LEFT": "only_stream", "RIGHT": "only_archive"}
+
+
 def test_late_upsert_twice_changes_nothing(spark, small_tables, scratch):
     table = fresh_dir(spark, "bars")
     first = sorted(map(str, bar_tables.bar_late_upsert(spark, small_tables).collect()))
-    from tickwright.plans.archive import archive_bars, archive_ticks
     from tickwright.plans.bar_tables import _archive_side, _message_side, merge_late_ticks
     from tickwright.plans.common import topic_ticks
 
@@ -97,20 +144,17 @@ def test_topic_scan_reads_only_needed_columns(spark, small_tables):
 
 
 def test_merge_rebuilds_a_window_that_runs_past_midnight(spark):
-    from tickwright.operators.bars import price_bars
     from tickwright.plans.bar_tables import merge_late_ticks
 
-    cols = "symbol string, price double, ts_epoch_ms bigint, event_time timestamp, arrived timestamp, " \
-           "partition int, offset bigint"
     # Made-up ticks: 7-minute windows; the window starting 2026-03-05 23:55
     # ends 00:02 the next day.
     stored = spark.createDataFrame([
         ("A", 10.0, 1, dt.datetime(2026, 3, 6, 0, 1), dt.datetime(2026, 3, 6, 0, 1), None, None),
         ("A", 50.0, 2, dt.datetime(2026, 3, 3, 12, 0), dt.datetime(2026, 3, 3, 12, 0), None, None),
-    ], cols)
+    ], TICK_COPIES)
     new = spark.createDataFrame([
         ("A", 20.0, 3, dt.datetime(2026, 3, 5, 23, 56), dt.datetime(2026, 3, 6, 1, 0), 0, 7),
-    ], cols)
+    ], TICK_COPIES)
     table = fresh_dir(spark, "bars")
     write_bars(price_bars(stored, "7 minutes", order_by=("arrived",)), table)
     merge_late_ticks(spark, table, stored, new, size="7 minutes")

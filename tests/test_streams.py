@@ -133,6 +133,17 @@ def test_a_resumed_quarantine_loses_and_repeats_nothing(spark, small_tables, scr
     assert _rows(jobs.stream_tick_quarantine(spark, small_tables, root=scratch)) == first
 
 
+def test_quote_publishing_goes_on_where_it_stopped(spark, small_tables, scratch):
+    tables, quotes = f"{scratch}/tables", spark.read.parquet(f"{small_tables}/quote_snapshots.parquet")
+    for name in ("ticker_settings", "minute_closes"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    early = F.coalesce(F.dayofmonth("quote_time") < 6, F.lit(False))
+    for part in (early, ~early):
+        quotes.where(part).coalesce(1).write.mode("append").parquet(f"{tables}/quote_snapshots.parquet")
+        published = _rows(jobs.stream_quote_publish(spark, tables, root=f"{scratch}/sent"))
+    assert published == _rows(jobs.stream_quote_publish(spark, small_tables))
+
+
 def test_one_future_tick_does_not_stop_the_bars(spark, scratch):
     """A made-up topic of another name, with one tick stamped a year ahead."""
     topic = f"{scratch}/topic"

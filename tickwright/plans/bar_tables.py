@@ -16,7 +16,7 @@ from tickwright.plans.bars import minute_bars
 from tickwright.plans.common import topic_ticks
 from tickwright.schemas import BAR_COLUMNS
 from tickwright.session import fresh_dir, require_made_here
-from tickwright.sinks.files import compact_partitions, read_bar_table, write_bars, write_table
+from tickwright.sinks.files import compact_partitions, compacted_copy, read_bar_table, write_bars, write_table
 
 DEFAULT_DAY = "2026-03-04"
 
@@ -50,18 +50,20 @@ def bars_for_date(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY,
     return bars_for_day(spark, table_dir, day)
 
 
-def bar_partition_compaction(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def bar_partition_compaction(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                             out_dir: str | None = None) -> DataFrame:
     """Compact every date partition of the bar table; report bars per date after.
 
-    Without a table, one is first written the way a stream writes it: several
-    small files per date.
+    Without a table, one is first written the way a stream writes it, several
+    small files per date, and compacted in place. A given table stays as it is
+    and is compacted into ``out_dir``, a new folder.
     """
     if table_dir is None:
         table_dir = fresh_dir(spark, "bars-table")
-        bars = minute_bars(spark, tables_dir)
-        write_table(bars, table_dir, partition_by=["date"])
-    staging = fresh_dir(spark, "bars-compaction-staging")
-    compacted = compact_partitions(spark, table_dir, staging)
+        write_table(minute_bars(spark, tables_dir), table_dir, partition_by=["date"])
+        compacted = compact_partitions(spark, table_dir, fresh_dir(spark, "bars-compaction-staging"))
+    else:
+        compacted = compacted_copy(spark, table_dir, out_dir or fresh_dir(spark, "bars-compacted"))
     return compacted.groupBy(F.col("date").cast("string").alias("date")).agg(
         F.count(F.lit(1)).alias("bars")
     )
@@ -173,17 +175,19 @@ def _within_days(df: DataFrame, time_col: str, days: list[dt.date], reach_us: in
 
 
 def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFrame,
-                     new_ticks: DataFrame, size: str = "1 minute") -> None:
+                     new_ticks: DataFrame, size: str = "1 minute", *, into: str | None = None) -> None:
     """Upsert the bars touched by ``new_ticks`` into the bar table at ``table_dir``.
 
     Bars keep no tick counts or open/close times, so a touched bar is rebuilt
     from all its ticks: the stored ticks of the touched (symbol, minute) keys
     plus the new ones. Only the dates holding a touched bar are rewritten
     (dynamic partition overwrite); untouched bars of those dates are copied as
-    they are. Both tick frames hold ``_MERGE_TICKS``. The table must have been
-    created by this run, since its date folders are replaced.
+    they are. Both tick frames hold ``_MERGE_TICKS``. Only a table that this run
+    created has its date folders replaced; for any other, name a new folder
+    ``into`` which the whole merged table is written, and the old one stays.
     """
-    require_made_here(table_dir)
+    if into is None:
+        require_made_here(table_dir)
     # The new ticks are bucketed once and staged, so the source is read and
     # parsed once although the keys and the rebuild both use them.
     staged_new = fresh_dir(spark, "bar-merge-new-ticks")
@@ -197,33 +201,45 @@ def merge_late_ticks(spark: SparkSession, table_dir: str, stored_ticks: DataFram
     old_touched = _null_safe_join(old_b, touched, ["symbol", "window_us"], "left_semi")
     union = old_touched.unionByName(new_b)
     deduped = keep_first(
-        union, ["symbol", "ts_epoch_ms", "window_us"], ["arrived", "partition", "offset"],
-        ["price", "event_us"],
+        union, ["symbol", "ts_epoch_ms", "window_us"],
+        # Copies stored in one batch tie on all but their content.
+        ["arrived", "partition", "offset", "price", "event_us"], ["price", "event_us"],
     )
     rebuilt = aggregate_bars(deduped, size).select(*BAR_COLUMNS)
 
     staging = fresh_dir(spark, "bar-merge-staging")
     write_table(rebuilt, staging)
     fresh = spark.read.parquet(staging)
-    current = read_bar_table(spark, table_dir)
-    current = current.where(F.col("date").isin([d.isoformat() for d in days]))
+    whole = read_bar_table(spark, table_dir)
+    affected = F.coalesce(F.col("date").isin([d.isoformat() for d in days]), F.lit(False))
+    current = whole.where(affected)
     kept = _null_safe_join(
         current, fresh.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti",
     )
     merged = kept.select(*BAR_COLUMNS).unionByName(fresh.select(*BAR_COLUMNS))
+    if into is not None:
+        write_bars(merged.unionByName(whole.where(~affected).select(*BAR_COLUMNS)), into, mode="error")
+        return
     staged_merge = fresh_dir(spark, "bar-merge-dates")
     write_table(merged, staged_merge, partition_by=["date"])
     write_bars(read_bar_table(spark, staged_merge), table_dir, mode="overwrite")
 
 
-def bar_late_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Start from the archive's bars, merge the topic's ticks, return the table."""
+def bar_late_upsert(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Start from the archive's bars, merge the topic's ticks, return the table.
+
+    A given table stays as it is; the merged one is written to ``out_dir``, a new folder.
+    """
     stored = archive_ticks(spark, tables_dir)
     if table_dir is None:
         table_dir = fresh_dir(spark, "bars-table")
         write_bars(archive_bars(stored), table_dir)
-    merge_late_ticks(spark, table_dir, _archive_side(stored), _message_side(topic_ticks(spark, tables_dir)))
-    return read_bar_table(spark, table_dir).select(*BAR_COLUMNS)
+    else:
+        out_dir = out_dir or fresh_dir(spark, "bars-merged")
+    new = _message_side(topic_ticks(spark, tables_dir))
+    merge_late_ticks(spark, table_dir, _archive_side(stored), new, into=out_dir)
+    return read_bar_table(spark, out_dir or table_dir).select(*BAR_COLUMNS)
 
 
 __all__ = [

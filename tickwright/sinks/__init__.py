@@ -3,6 +3,7 @@
 from tickwright.sinks.files import (
     CSV_OPTIONS,
     compact_partitions,
+    compacted_copy,
     read_bar_table,
     read_csv_table,
     write_bars,
@@ -13,6 +14,7 @@ from tickwright.sinks.files import (
 __all__ = [
     "CSV_OPTIONS",
     "compact_partitions",
+    "compacted_copy",
     "read_bar_table",
     "read_csv_table",
     "write_bars",

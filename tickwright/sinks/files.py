@@ -96,28 +96,39 @@ def read_bar_table(spark: SparkSession, path: str, *, fmt: str = "parquet") -> D
     return spark.read.schema(BAR).options(**_CSV_READ).csv(path)
 
 
-def compact_partitions(spark: SparkSession, path: str, staging: str, *, partition_col: str = "date") -> DataFrame:
-    """Rewrite every partition of a Parquet table into few large files.
-
-    The rows are first copied, clustered, into ``staging``; then Spark's dynamic
-    partition overwrite replaces each partition of ``path`` from that copy. Each
-    partition folder is swapped whole at job commit, so a reader sees either
-    the old or the new files of a partition, never a mix. Returns the table.
-    Only a table this run created (and its staging folder) are rewritten.
+def compacted_copy(spark: SparkSession, path: str, into: str, *, partition_col: str = "date",
+                   order_col: str = "symbol") -> DataFrame:
+    """Write a Parquet table into the new folder ``into``, each partition in few large files.
+
+    The table at ``path`` stays as it is, so its readers can change folders once
+    the copy is complete. Files are ranges of (partition, ``order_col``), so a
+    heavy partition is written by several tasks.
+    """
+    clustered = spark.read.parquet(path).repartitionByRange(F.col(partition_col), F.col(order_col))
+    write_table(clustered, into, partition_by=[partition_col], mode="error")
+    return spark.read.parquet(into)
+
+
+def compact_partitions(spark: SparkSession, path: str, staging: str, *, partition_col: str = "date",
+                       order_col: str = "symbol") -> DataFrame:
+    """Rewrite every partition of a Parquet table that this run made into few large files.
+
+    The rows are first copied into the new folder ``staging``; then Spark's
+    dynamic partition overwrite replaces each partition of ``path`` from that
+    copy when the job commits. It removes a partition just before it puts the new
+    one in place, so a table with readers should use :func:`compacted_copy`.
     """
     require_made_here(path)
-    require_made_here(staging)
-    table = spark.read.parquet(path)
-    clustered = table.repartitionByRange(F.col(partition_col))
-    write_table(clustered, staging, partition_by=[partition_col], mode="overwrite")
-    staged = spark.read.parquet(staging)
-    write_table(staged.repartitionByRange(F.col(partition_col)), path, partition_by=[partition_col], mode="overwrite")
+    staged = compacted_copy(spark, path, staging, partition_col=partition_col, order_col=order_col)
+    clustered = staged.repartitionByRange(F.col(partition_col), F.col(order_col))
+    write_table(clustered, path, partition_by=[partition_col], mode="overwrite")
     return spark.read.parquet(path)
 
 
 __all__ = [
     "CSV_OPTIONS",
     "compact_partitions",
+    "compacted_copy",
     "read_bar_table",
     "read_csv_table",
     "write_bars",
