@@ -116,6 +116,8 @@ class Encoder:
             plain = word.lower()
         else:
             plain = "".join(c.lower() for c in normalize("NFC", word))
+            if not plain.isalpha():  # a few letters gain a mark in lower case, where the rules split
+                return self._encode_any(word)
             plain = "".join(map(_ALPHABET.__getitem__, plain.encode()))
         ids = [token.id for token in self._merge(plain)]
         return struct.pack(f"<{len(ids)}I", *ids)
