@@ -27,8 +27,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return shingle_join.one_of_each_group(docs)
+    """One document of each group of near duplicates, linked by 80 % or more of their runs of five words."""
+    return shingle_join.one_of_each_group(docs, width=5, percent=80)
 
 
 def personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

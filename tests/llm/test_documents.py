@@ -242,6 +242,13 @@ def test_groups_against_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group))
 
 
+def test_near_duplicates_with_an_added_end_are_dropped(spark):
+    words = [f"w{k}" for k in range(230)]
+    rows = [(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[:140] + words[:60]))]
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd_tables):
     docs = documents(spark, odd_tables)
     for _, stage in corpus_pipeline.STAGES[:-1]:
