@@ -176,6 +176,21 @@ def test_packing_places_every_token_once():
         assert len(by_sequence) == -(-sum(lengths) // 2048)
 
 
+def test_packing_cuts_only_what_fits_in_no_sequence():
+    """Against a search of all sequences; many cheap ones are nearly full while dearer ones have room."""
+    rng = random.Random(8)
+    for lengths in [[1500] * 9 + [316] * 54 + [300] * 15, [rng.randrange(1, 2048) for _ in range(400)]]:
+        sequences = [[0.0, k, 2048] for k in range(-(-sum(lengths) // 2048))]
+        expected = {}
+        for document in sorted(range(len(lengths)), key=lambda d: (-lengths[d], d)):
+            length = lengths[document]
+            if best := min((s for s in sequences if s[2] >= length), default=None):
+                expected[document] = (best[1], 2048 - best[2])
+                best[0], best[2] = best[0] + sequence_packing.cost(length), best[2] - length
+        found = {d: (k, at) for d, start, n, k, at in sequence_packing.pack(lengths) if n == lengths[d]}
+        assert expected.items() <= found.items()
+
+
 def test_packed_ids_match_the_tokenizer():
     encode = sequence_packing.Encoder(tokenizer_file(sequence_packing.VOCABULARY))
     for text in filter(None, ODD_TEXTS[:7] + ["It's ÉCOLE, déjà-vu... «Straße» İ Σίσυφος 12,5%", "é Å. <|endoftext|>"]):

@@ -10,6 +10,7 @@ shuffled and memory is bounded by a block.
 from __future__ import annotations
 
 import heapq
+import math
 import struct
 from collections.abc import Iterator
 from unicodedata import normalize
@@ -33,6 +34,50 @@ def cost(length: int) -> float:
     return length + QUADRATIC * length * length
 
 
+class OpenSequences:
+    """Sequences by the room they have left, to find the cheapest one with enough of it.
+
+    Those with equal room form a heap; a tree over all rooms holds the least entry below each node.
+    """
+
+    _NONE = (math.inf, 0, 0)
+
+    def __init__(self, count: int, capacity: int) -> None:
+        self._rooms = capacity + 1
+        self._heaps = [[] for _ in range(self._rooms)]
+        self._heaps[capacity] = [(0.0, k, capacity) for k in range(count)]  # sorted, so a heap
+        self._least = [self._NONE] * (2 * self._rooms)
+        self._update(capacity)
+
+    def _update(self, room: int) -> None:
+        least, node = self._least, room + self._rooms
+        least[node] = self._heaps[room][0] if self._heaps[room] else self._NONE
+        while node > 1:
+            node >>= 1
+            least[node] = min(least[2 * node], least[2 * node + 1])
+
+    def put(self, spent: float, sequence: int, room: int) -> None:
+        heapq.heappush(self._heaps[room], (spent, sequence, room))
+        self._update(room)
+
+    def take(self, length: int) -> tuple[float, int, int] | None:
+        """Cost, number and room of the cheapest sequence with room for ``length``, which is removed."""
+        best, low, high = self._NONE, length + self._rooms, 2 * self._rooms
+        while low < high:
+            if low & 1:
+                best = min(best, self._least[low])
+                low += 1
+            if high & 1:
+                high -= 1
+                best = min(best, self._least[high])
+            low, high = low >> 1, high >> 1
+        if best is self._NONE:
+            return None
+        heapq.heappop(self._heaps[best[2]])
+        self._update(best[2])
+        return best
+
+
 def pack(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` of documents with these lengths.
 
@@ -49,25 +94,18 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, i
     total = sum(x[3] for x in whole)
     count = -(-total // capacity)
     used = [0] * count
-    cheapest = [(0.0, k) for k in range(count)]  # sorted, so a heap
+    open_sequences = OpenSequences(count, capacity)
     cut = []
     for negative, document, start, length in sorted(whole):
-        # The cheapest sequence is the emptiest too, but for the quadratic part: look a little further.
-        tried = []
-        while cheapest and len(tried) < 8:
-            spent, k = heapq.heappop(cheapest)
-            if used[k] + length <= capacity:
-                pieces.append((document, start, length, sequences + k, used[k]))
-                used[k] += length
-                spent -= negative
-                if used[k] < capacity:
-                    heapq.heappush(cheapest, (spent, k))
-                break
-            tried.append((spent, k))
-        else:
+        found = open_sequences.take(length)
+        if not found:
             cut.append((document, start, length))
-        for x in tried:
-            heapq.heappush(cheapest, x)
+            continue
+        spent, k, left = found
+        pieces.append((document, start, length, sequences + k, used[k]))
+        used[k] += length
+        if left > length:
+            open_sequences.put(spent - negative, k, left - length)
     room = iter([k for k in range(count) if used[k] < capacity])
     k = next(room, None)
     for document, start, length in cut:
