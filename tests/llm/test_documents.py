@@ -111,6 +111,25 @@ def test_host_rules_and_mined_rules(spark):
     assert sorted(indexed) == sorted(r for r in rules if r.tokens <= tokens)
 
 
+def test_rare_unwanted_hosts_are_blocked(spark, tmp_path):
+    """Made-up addresses; two hosts in a thousand are unwanted, by words anywhere in their names."""
+    unwanted = ["cheap-pills.com", "best-casino.com", "a.b.c.d.e.bets.example.net", "www.news.casino", "my.spam.com"]
+    hosts = [f"www.news{k % 50}.com" for k in range(3000)] + unwanted
+    pages = [(k, f"http://{host}/x/{k}.html?p={k}") for k, host in enumerate(hosts)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    blocked = url_rules.page_verdicts(spark, str(tmp_path)).where("verdict = 'block'").collect()
+    assert {r["host"] for r in blocked} == set(unwanted)
+
+
+def test_combined_rules_of_a_rare_label(spark):
+    """Neither the host nor the folder is a rule by itself, only both together."""
+    urls = [(f"http://a.site.net/{'x' if k % 2 else 'y'}/{k}", "allow") for k in range(4000)]
+    urls += [(f"http://b.site.net/y/{k}", "allow") for k in range(4000)]
+    urls += [(f"http://b.site.net/x/{k}", "block") for k in range(4)]
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "url string, label string"))
+    assert [(set(r.tokens), r.confidence) for r in rules if r.verdict == "block"] == [({"word:b", "folder:x"}, 1.0)]
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(600, 8)).astype(np.float32)

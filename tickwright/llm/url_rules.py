@@ -1,23 +1,29 @@
 """URL filter: stated host rules, and association rules mined from labelled URLs.
 
-FP-growth finds combinations of URL tokens that are frequent among labelled
-URLs. Combinations that nearly always go with one label become rules, unless a
-shorter rule says the same. A URL is matched against an inverted index, in
-which each rule stands under its rarest token.
+FP-growth finds combinations of URL tokens that are frequent among the URLs of
+one label, however rare the label is. Combinations that nearly always go with
+it, counted over all URLs, become rules, unless a shorter rule says the same. A
+URL is matched against an inverted index, in which each rule stands under its
+rarest token.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.texts import text_function
+from tickwright.session import shared_root
 from tickwright.sources.tables import table_path
 
 # Stated verdicts by host and path prefix.
@@ -32,10 +38,8 @@ HOST_RULES = {
 # Words in host names that label a URL as unwanted.
 UNWANTED = {"ads", "adult", "bets", "casino", "pills", "spam"}
 
-LEAST_SUPPORT = 0.002  # of the labelled URLs
+LEAST_SUPPORT = 0.002  # of the URLs with the rule's label
 LEAST_CONFIDENCE = 0.9
-# A URL has at most nine tokens and a label, so at most 2**10 combinations; no more than
-# 2**10 / LEAST_SUPPORT of all can be frequent, whatever the number of URLs.
 
 _URL = re.compile(r"://([^/?#]*)([^?#]*)\??([^#]*)")
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -56,10 +60,10 @@ def host_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
 
 
 def url_tokens(url: str | None) -> list[str]:
-    """At most nine tokens: ends of the host, its first words, first folder, file type and first parameter."""
+    """Distinct tokens: ends of the host, all its words, first folder, file type and first parameter."""
     host, path, query = split_url(url)
     names = host.split(".")
-    words = re.findall(r"[^.-]+", ".".join(names[:-2]))[:4]
+    words = re.findall(r"[^.-]+", host)
     folders = path.split("/")
     tokens = {f"top:{names[-1]}", f"domain:{'.'.join(names[-2:])}", *(f"word:{w}" for w in words)}
     if len(folders) > 2:
@@ -77,24 +81,57 @@ class TokenRule(NamedTuple):
     confidence: float
 
 
-def mine_rules(labelled: DataFrame) -> list[TokenRule]:
-    """Token rules from rows of ``url`` and ``label``; null labels teach nothing."""
+def mine_rules(labelled: DataFrame, stated: frozenset[str] = frozenset()) -> list[TokenRule]:
+    """Token rules from rows of ``url`` and ``label``; null labels teach nothing.
+
+    ``stated`` tokens become rules by their confidence alone, however rare they are.
+    """
+    shared_root(labelled.sparkSession)
 
     def start():
         return lambda url: {"tokens": url_tokens(url)}
 
-    items = labelled.where("label is not null").select(
-        F.array_append(
-            text_function(start, "tokens array<string>")(F.col("url"))["tokens"],
-            F.concat(F.lit("label:"), "label"),
-        ).alias("items")
+    urls = (
+        labelled.where("label is not null")
+        .select(
+            "label",
+            F.xxhash64("url").alias("hash"),
+            text_function(start, "tokens array<string>")(F.col("url"))["tokens"].alias("tokens"),
+        )
+        .checkpoint()
+    )
+    sizes = {r["label"]: r["count"] for r in urls.groupBy("label").count().collect()}
+    least = {label: math.ceil(LEAST_SUPPORT * n) for label, n in sizes.items()}
+    if not sizes:
+        return []
+    of_label = {label: f"n{k}" for k, label in enumerate(sizes)}
+    known = F.col("token").isin(*stated) if stated else F.lit(False)
+    tokens = (
+        urls.select("label", "hash", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(F.pmod("hash", F.lit(1 << 30))).alias("cover"),
+            *(F.count_if(F.col("label") == label).alias(name) for label, name in of_label.items()),
+        )
+        .where(reduce(or_, (F.col(name) >= least[label] for label, name in of_label.items()), known))
+        .collect()  # a URL's number of tokens / LEAST_SUPPORT for each label at most
     )
-    model = FPGrowth(minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(items)
-    found = model.associationRules.where("consequent[0] like 'label:%'").collect()
+    found: list[TokenRule] = []
+    for label, name in of_label.items():
+        mixed: dict[tuple[int, int], str] = {}
+        for row in sorted(tokens, key=lambda r: r["token"]):
+            if row[name] < least[label] and row["token"] not in stated:
+                continue
+            if row[name] >= LEAST_CONFIDENCE * row["n"]:
+                found.append(TokenRule(frozenset([row["token"]]), label, row[name] / row["n"]))
+            else:
+                # Tokens of the very same URLs say the same; one of them stands for all.
+                mixed.setdefault((row["n"], row["cover"]), row["token"])
+        found += _combined_rules(urls, label, set(mixed.values()), (least[label] - 0.5) / sizes[label])
     rules: list[TokenRule] = []
     by_token: dict[str, list[TokenRule]] = defaultdict(list)
-    for row in sorted(found, key=lambda r: (len(r["antecedent"]), sorted(r["antecedent"]), r["consequent"])):
-        rule = TokenRule(frozenset(row["antecedent"]), row["consequent"][0][6:], row["confidence"])
+    for rule in sorted(found, key=lambda r: (len(r.tokens), sorted(r.tokens), r.verdict)):
         shorter = (r for token in rule.tokens for r in by_token[token])
         if not any(r.verdict == rule.verdict and r.tokens < rule.tokens for r in shorter):
             rules.append(rule)
@@ -102,6 +139,36 @@ def mine_rules(labelled: DataFrame) -> list[TokenRule]:
     return rules
 
 
+def _combined_rules(urls: DataFrame, label: str, mixed: set[str], support: float) -> list[TokenRule]:
+    """Rules of two or more of the tokens ``mixed``, none of which is a rule for ``label`` by itself."""
+    if len(mixed) < 2:
+        return []
+
+    def start():
+        return lambda tokens: {"items": sorted(mixed.intersection(tokens))}
+
+    items = urls.where(F.col("label") == label).select(
+        text_function(start, "items array<string>")(F.col("tokens"))["items"].alias("items")
+    )
+    frequent = FPGrowth(minSupport=support).fit(items).freqItemsets.where("size(items) > 1").collect()
+    sets = [TokenRule(frozenset(row["items"]), label, 0.0) for row in frequent]
+    number = {rule.tokens: k for k, rule in enumerate(sets)}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, counts = rule_index(sets), Counter()
+        for batch in batches:
+            for tokens in map(set, batch["tokens"]):
+                counts.update(number[r.tokens] for t in tokens for r in index.get(t, ()) if r.tokens <= tokens)
+        yield pd.DataFrame({"k": list(counts), "n": list(counts.values())}, dtype="int64")
+
+    counted = urls.select("tokens").mapInPandas(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
+    return [
+        sets[k]._replace(confidence=frequent[k]["freq"] / n)
+        for k, n in counted.collect()
+        if frequent[k]["freq"] >= LEAST_CONFIDENCE * n
+    ]
+
+
 def rule_index(rules: list[TokenRule]) -> dict[str, list[TokenRule]]:
     """Rules under the token that the fewest of them have."""
     uses = Counter(token for rule in rules for token in rule.tokens)
@@ -158,7 +225,8 @@ def seed_labels(url: Column, host_rules: dict[str, str], unwanted: set[str]) ->
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on the address of every page."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
-    rules = mine_rules(pages.select("url", seed_labels(F.col("url"), HOST_RULES, UNWANTED).alias("label")))
+    labelled = pages.select("url", seed_labels(F.col("url"), HOST_RULES, UNWANTED).alias("label"))
+    rules = mine_rules(labelled, frozenset(f"word:{word}" for word in UNWANTED))
     return pages.select("page_id", judge_urls(F.col("url"), HOST_RULES, rules).alias("judged")).select(
         "page_id", "judged.*"
     )
