@@ -22,8 +22,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules on length, repetition and token fertility."""
-    vocabulary = texts.tokenizer_file(token_quality.VOCABULARY)
-    return texts.keep_where(docs, token_quality.text_quality(F.col("text"), vocabulary), "kept")
+    return token_quality.good_documents(docs, texts.tokenizer_file(token_quality.VOCABULARY))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,6 +97,29 @@ def test_repeated_windows_against_brute_force():
         assert token_quality.repeated_words(words) == len(covered)
 
 
+def test_random_letters_and_symbol_junk_fail_while_prose_stays(spark, data_root):
+    """The noise is made up for the test: random letters, and words with symbols attached."""
+    rng = random.Random(9)
+    docs = documents(spark, f"{data_root}/sf0.01").select("doc_id", "lang", "text")
+    clean = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").where("quality = 1 and toxic = 0")
+    noise = []
+    for k, lang in enumerate(["en", "de", "fr", "es"] * 5):
+        letters = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(120)]
+        noise.append((-1 - k, lang, " ".join(letters)))
+    for row in docs.where("length(text) between 400 and 4000").orderBy("doc_id").limit(20).collect():
+        words = (word + rng.choice(["%%%", "***", "&&&"]) for word in row["text"].split())
+        noise.append((-100 - row["doc_id"], row["lang"], " ".join(words)))
+    docs = docs.union(spark.createDataFrame(noise, docs.schema))
+    vocabulary = tokenizer_file(token_quality.VOCABULARY)
+    kept = {r["doc_id"] for r in token_quality.good_documents(docs, vocabulary).collect()}
+    assert min(kept) >= 0
+    quality = token_quality.text_quality(F.col("text"), vocabulary)
+    prose = docs.join(clean, "doc_id").select("doc_id", "lang", quality.alias("q")).where("not q.base_failed").collect()
+    for lang in ("en", "de", "fr", "es"):
+        stays = [r["doc_id"] in kept for r in prose if r["lang"] == lang]
+        assert np.mean(stays) > 0.98, lang
+
+
 def test_host_rules_and_mined_rules(spark):
     judge = {u: url_rules.split_url(u)[:2] for u in ("http://A.Example.org/es/1?x", "http://example.com", "none")}
     assert judge["http://A.Example.org/es/1?x"] == ("a.example.org", "/es/1") and judge["none"] == ("", "")

@@ -49,12 +49,6 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
-def keep_where(docs: DataFrame, judged: Column, field: str) -> DataFrame:
-    """The rows of ``docs`` whose judged struct has a true ``field``; columns stay as they are."""
-    name = unused_name(docs, "judged")
-    return docs.withColumn(name, judged).where(F.col(name)[field]).drop(name)
-
-
 class WordCache:
     """Encodings of words, each made once while the cache holds it.
 

@@ -2,13 +2,16 @@
 
 A public vocabulary with byte fallback splits natural text into few, varied
 tokens. Texts in the wrong encoding, markup dumps and keyboard noise need more
-tokens per character, more single bytes, or use few distinct tokens. Each
-script has its own bands for the three measures.
+tokens per character, more single bytes, or use few distinct tokens. Stated
+limits for each script rule out the worst. Within them, each language has bands
+for these measures and for symbols, taken from how they spread over its texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +19,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm.texts import WordCache, documents, text_function, tokenizer_file
+from tickwright.llm.texts import WordCache, documents, text_function, tokenizer_file, unused_name
+from tickwright.session import fresh_dir
 
 VOCABULARY = "piece_bpe_32k.model"
 
@@ -30,7 +34,7 @@ class Band(NamedTuple):
     least_entropy: float
 
 
-# Bands by script; texts in scripts without a band get the last one.
+# Stated limits by script; texts in scripts without a band get the last one.
 BANDS = {
     "latin": Band(1.2, 12.0, 0.1, 3.0),
     "greek": Band(0.8, 8.0, 0.3, 3.0),
@@ -38,6 +42,11 @@ BANDS = {
     "other": Band(0.25, 8.0, 0.95, 3.0),
 }
 
+LEAST_TEXTS = 30  # in a language, or else in a script, that bands are taken from
+REACH = 12  # a band ends so many times as far from the median as the quartile does
+# Shares that say nothing in any language: an emoji is four bytes, and a price or a heading has a symbol.
+SPARE_BYTES, SPARE_SYMBOLS = 0.1, 0.05
+
 # First code point after each script's range, in order.
 _SCRIPT_ENDS = {"latin": 0x370, "greek": 0x400, "cyrillic": 0x530, "other": 0x110000}
 
@@ -101,8 +110,8 @@ def text_quality(text: Column, vocabulary: str) -> Column:
     Words are runs of characters other than ASCII white space; each is split
     into tokens by itself. A text fails the base rule with under 20 words, or
     when over 30 % of its words lie in repeated windows of eight words. A null
-    text has no words, and so fails. ``vocabulary`` is a SentencePiece model
-    file that every executor can read.
+    text has no words, and so fails. ``kept`` holds for the stated limits alone.
+    ``vocabulary`` is a SentencePiece model file that every executor can read.
     """
 
     def start():
@@ -153,7 +162,68 @@ def text_quality(text: Column, vocabulary: str) -> Column:
     return text_function(start, fields)(text)
 
 
+def judged_in_bands(docs: DataFrame, judged: str, language: str = "lang") -> DataFrame:
+    """``docs`` with ``kept`` in the column ``judged`` false also for texts outside their language's bands.
+
+    ``judged`` is made by :func:`text_quality`. It is written to the shared folder with the other
+    columns first, so that texts are measured once. Bands come from all texts within the stated
+    limits; languages with few of them have the bands of their script.
+    """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "quality")
+    docs.write.parquet(path)
+    docs = spark.read.parquet(path)
+    found = F.col(judged)
+    low = {"chars": found["chars_per_token"], "entropy": found["token_entropy"]}
+    symbols = found["n_symbols"] / F.greatest(found["word_chars"], F.lit(1))
+    high = {"bytes": (found["byte_share"], SPARE_BYTES), "symbols": (symbols, SPARE_SYMBOLS)}
+
+    def end(measure: Column, quartile: float) -> Column:
+        middle = F.percentile_approx(measure, 0.5)
+        return middle + REACH * (F.percentile_approx(measure, quartile) - middle)
+
+    bands = (
+        docs.where(found["kept"])
+        .select(found.alias(judged), found["script"].alias("script"), F.col(language).alias("language"))
+        .rollup("script", "language")
+        .agg(
+            F.grouping_id().alias("level"),
+            F.count("*").alias("n"),
+            F.struct(
+                *(end(measure, 0.25).alias(name) for name, measure in low.items()),
+                *((end(measure, 0.75) + spare).alias(name) for name, (measure, spare) in high.items()),
+            ).alias("band"),
+        )
+        .where(F.col("n") >= LEAST_TEXTS)
+        .checkpoint()
+    )
+    of_language, of_script = unused_name(docs, "of_language"), unused_name(docs, "of_script")
+    own = bands.where("level = 0").select(F.struct("script", "language", "band").alias(of_language))
+    wide = bands.where("level = 1").select(F.struct("script", "band").alias(of_script))
+    same_language = (found["script"] == F.col(of_language)["script"]) & F.col(language).eqNullSafe(
+        F.col(of_language)["language"]
+    )
+    band = F.coalesce(F.col(of_language)["band"], F.col(of_script)["band"])
+    fits = [measure >= band[name] for name, measure in low.items()]
+    fits += [measure <= band[name] for name, (measure, _) in high.items()]
+    kept = found["kept"] & (band.isNull() | reduce(and_, fits))
+    return (
+        docs.join(F.broadcast(own), same_language, "left")
+        .join(F.broadcast(wide), found["script"] == F.col(of_script)["script"], "left")
+        .withColumn(judged, found.withField("kept", kept))
+        .drop(of_language, of_script)
+    )
+
+
+def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """The rows of ``docs`` whose text passes all rules; columns stay as they are."""
+    name = unused_name(docs, "judged")
+    judged = judged_in_bands(docs.withColumn(name, text_quality(F.col("text"), vocabulary)), name)
+    return judged.where(F.col(name)["kept"]).drop(name)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts, token measures and verdict of every document."""
     judged = text_quality(F.col("text"), tokenizer_file(VOCABULARY)).alias("judged")
-    return documents(spark, tables_dir).select("doc_id", judged).select("doc_id", "judged.*")
+    measured = documents(spark, tables_dir).select("doc_id", "lang", judged)
+    return judged_in_bands(measured, "judged").select("doc_id", "judged.*")
