@@ -87,6 +87,21 @@ def test_licence_places(spark):
     assert row["base_labels"] == "apache,gpl,mit" and row["labels"] == "apache,bsd,gpl,mit"
 
 
+def test_licence_tags_with_text_after_them(spark):
+    tag = "SPDX-License-Identifier:"
+    expected = {
+        f"/* {tag} MIT */ body{{}}": ("mit", 1.0),
+        f"x {tag} GPL-2.0-only OR Apache-2.0 this file is part of it": ("apache,gpl", 0.9),
+        f"{tag} (MIT OR GPL-3.0-only) AND BSD-3-Clause*/a()": ("bsd,gpl,mit", 1.0),
+        f"{tag} MIT and the rest of the page {tag} MPL-2.0 or": ("mit,mpl", 0.6),
+        f"{tag} MIT OR Zlib\nmore": ("mit,other", 1.0),
+        f"{tag} */ body": ("", 0.0),
+    }
+    rows = spark.createDataFrame([(text,) for text in expected], "t string")
+    found = rows.select("t", licenses.licenses_of(F.col("t")).alias("x")).collect()
+    assert {r["t"]: (r["x"]["labels"], r["x"]["score"]) for r in found} == expected
+
+
 def test_repeated_windows_against_brute_force():
     rng = random.Random(3)
     for _ in range(300):

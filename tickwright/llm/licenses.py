@@ -1,7 +1,7 @@
 """Licence notices and identifier tags in texts.
 
-An Aho-Corasick automaton finds notice phrases in a text's words and identifier
-tags in its lines. What follows a tag is a licence expression, which a
+Aho-Corasick automata find notice phrases in a text's words and identifier tags
+anywhere in it. What follows a tag is a licence expression, which a
 shunting-yard parser evaluates: ``or`` leaves the freer choice, ``and`` binds to
 the stricter terms, ``with`` adds an exception to the licence before it.
 """
@@ -9,6 +9,7 @@ the stricter terms, ``with`` adds an exception to the licence before it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,14 +76,25 @@ FREEDOM = {
 
 TAG = "license-identifier:"
 _BINDING = {"or": 1, "and": 2, "with": 3}
+_BEFORE = re.compile(r"[ \t\"'`]*")
+_TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9][a-z0-9.+:-]*)")
+# An operator's word, a plain word and one more: a sentence goes on here, not the expression.
+_PROSE = re.compile(r"[ \t]*(?:and|or|with)[ \t]+(?!mit\b)[a-z]+[ \t]+(?!(?:and|or|with)\b)[a-z]")
 _NOT_WORD = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c >= 128 else 32 for c in range(256))
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
-    """Labels and freedom of a licence expression in lower case.
+    """Labels and freedom of a licence expression in lower case; None if it is malformed."""
+    value, whole = read_expression(re.findall(r"[()]|[^\s()]+", expression))
+    return value if whole else None
 
-    Unknown identifiers count as ``other`` with freedom 0. None if the
-    expression is malformed.
+
+def read_expression(tokens: Iterable[str]) -> tuple[tuple[set[str], float] | None, bool]:
+    """Labels and freedom of the expression that ``tokens`` begin with, and whether it is all of them.
+
+    Reading stops at the first token that can't continue the expression; an
+    operator left without a licence after it doesn't count. Unknown identifiers
+    count as ``other`` with freedom 0. None if not even a licence is read.
     """
     values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
@@ -96,32 +108,41 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         else:
             values.append((left[0] | right[0], max(left[1], right[1])))
 
-    operand_next = True
-    for token in re.findall(r"[()]|[^\s()]+", expression):
+    operand_next, whole = True, True
+    open_end = 0  # operators and brackets since the last licence
+    for token in tokens:
         if operand_next != (token not in _BINDING and token != ")"):
-            return None
+            whole = False
+            break
         if token == "(":
             waiting.append(token)
+            open_end += 1
         elif token == ")":
             while waiting and waiting[-1] != "(":
                 apply()
             if not waiting:
-                return None
+                whole = False
+                break
             waiting.pop()
         elif token in _BINDING:
             while waiting and _BINDING.get(waiting[-1], 0) >= _BINDING[token]:
                 apply()
             waiting.append(token)
+            open_end += 1
             operand_next = True
         else:
             label = next((v for k, v in IDENTIFIERS.items() if token.startswith(k)), "other")
             values.append(({label}, FREEDOM.get(label, 0.0)))
+            open_end = 0
             operand_next = False
-    if operand_next or "(" in waiting:
-        return None
+    whole = whole and not operand_next and "(" not in waiting
+    del waiting[len(waiting) - open_end :]
     while waiting:
-        apply()
-    return values[0]
+        if waiting[-1] == "(":
+            waiting.pop()
+        else:
+            apply()
+    return (values[0] if values else None), whole
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -132,11 +153,26 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def _tagged(text: bytes) -> tuple[set[str], list[float]]:
+def _tag_automaton() -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    found.add_word(TAG, TAG)
+    found.make_automaton()
+    return found
+
+
+def _tokens_from(text: str, at: int) -> Iterator[str]:
+    """Tokens of an expression from ``at`` on, up to the end of the line or what can't be one."""
+    at = _BEFORE.match(text, at).end()
+    while (found := _TOKEN.match(text, at)) and not _PROSE.match(text, at):
+        yield found[1]
+        at = found.end()
+
+
+def _tagged(text: str, tags: ahocorasick.Automaton) -> tuple[set[str], list[float]]:
     labels, freedom = set(), []
-    for line in text.decode("utf-8", "replace").split(TAG)[1:]:
-        expression = line.split("\n")[0].strip(" \t\r*/#->.;")
-        if value := evaluate(expression):
+    for end, _ in tags.iter(text):
+        value, _ = read_expression(_tokens_from(text, end + 1))
+        if value:
             labels |= value[0]
             freedom.append(value[1])
     return labels, freedom
@@ -153,7 +189,7 @@ def licenses_of(text: Column) -> Column:
     """
 
     def start():
-        automaton = _automaton()
+        automaton, tags = _automaton(), _tag_automaton()
 
         def judge(value: bytes | None) -> dict:
             lowered = bytes(value or b"").lower()
@@ -173,10 +209,9 @@ def licenses_of(text: Column) -> Column:
                 notices[begin] = label  # the longest notice that begins here comes last
             labels |= base_labels | set(notices.values())
             freedom += [FREEDOM[x] for x in labels]
-            if TAG.encode() in lowered:
-                tagged, terms = _tagged(lowered)
-                labels |= tagged
-                freedom += terms
+            tagged, terms = _tagged(lowered.decode("latin-1"), tags)
+            labels |= tagged
+            freedom += terms
             return {
                 "n_words": len(words),
                 "n_base": len(places),
