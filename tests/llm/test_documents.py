@@ -186,6 +186,17 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 300 and {r["query_id"] for r in found} == set(range(0, 600, 20))
 
 
+def test_neighbours_with_equal_scores_go_by_id(spark):
+    """All vectors of seven bits; many different ones have the same product with a query."""
+    points = np.array([[n >> b & 1 for b in range(7)] for n in np.random.default_rng(3).permutation(np.arange(1, 128))])
+    rows = [(i, p.astype(float).tolist()) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, F.col("id") % 20 == 0, 5).collect()
+    for query in range(0, 127, 20):
+        order = [i for i in np.lexsort((np.arange(127), -(points @ points[query]))) if i != query][:5]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == order
+
+
 def test_tokens_round_trip_and_match_the_library(spark):
     ranks_file, rng = tokenizer_file(byte_bpe.RANKS), random.Random(1)
     with open(ranks_file, "rb") as lines:

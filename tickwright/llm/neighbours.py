@@ -195,13 +195,19 @@ def nearest(vectors: DataFrame, is_query, k: int, id_column: str = "vec_id", vec
             return pd.DataFrame({"key": [], "found": []})
         left, right = np.stack(asked["vector"]), np.stack(listed["vector"])
         products = left @ right.T
-        best = np.argpartition(-products, min(k, len(right) - 1), axis=1)[:, : k + 1]
-        # Row by row, so that a pair's score is the same wherever it is computed.
-        scores = np.stack([(right[b] * a).sum(1) for a, b in zip(left, best, strict=True)])
+        last = min(k, len(right) - 1)
+        least = -np.partition(-products, last, axis=1)[:, last]
+        # Rounding may part equal scores here, so a little less than the least counts too.
+        least -= 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max()
         ids = listed["ids"].to_numpy()
-        found = [
-            [{"score": s, "ids": ids[j]} for s, j in zip(*pair, strict=True)] for pair in zip(scores, best, strict=True)
-        ]
+        smallest = np.array([i[0] for i in ids])
+        found = []
+        for a, row, bound in zip(left, products, least, strict=True):
+            best = np.flatnonzero(row >= bound)
+            # Row by row, so that a pair's score is the same wherever it is computed.
+            far = 0.0 - (right[best] * a).sum(1)
+            order = np.lexsort((smallest[best], far))[: k + 1]
+            found.append([{"far": far[j], "ids": ids[best[j]]} for j in order])
         return pd.DataFrame({"key": asked["key"].to_numpy(), "found": found})
 
     keys = ["list", "block", "part"]
@@ -209,19 +215,19 @@ def nearest(vectors: DataFrame, is_query, k: int, id_column: str = "vec_id", vec
         probes.select("key", "vector", *keys)
         .groupBy(*keys)
         .cogroup(lists.select("ids", "vector", *keys).groupBy(*keys))
-        .applyInPandas(compare, "key long, found array<struct<score: double, ids: array<bigint>>>")
+        .applyInPandas(compare, "key long, found array<struct<far: double, ids: array<bigint>>>")
         .groupBy("key")
         .agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-        .select("key", F.slice(F.sort_array("found", asc=False), 1, k + 1).alias("found"))
+        .select("key", F.slice(F.sort_array("found"), 1, k + 1).alias("found"))
     )
     hits = F.flatten(
-        F.transform("found", lambda x: F.transform(x["ids"], lambda i: F.struct((-x["score"]).alias("far"), i.alias("id"))))
+        F.transform("found", lambda x: F.transform(x["ids"], lambda i: F.struct(x["far"].alias("far"), i.alias("id"))))
     )
     of_query = F.slice(F.sort_array(F.filter("hits", lambda x: x["id"] != F.col("id"))), 1, k)
     return (
         asked.join(queries.join(found.select("key", hits.alias("hits")), "key"), "vector")
         .select("id", F.posexplode(of_query).alias("at", "hit"))
-        .selectExpr("id query_id", "at + 1 rank", "hit.id vec_id", "-hit.far score")
+        .selectExpr("id query_id", "at + 1 rank", "hit.id vec_id", "0 - hit.far score")
     )
 
 
