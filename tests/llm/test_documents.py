@@ -325,6 +325,13 @@ def test_groups_against_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group))
 
 
+def test_a_document_without_an_id_connects_others(spark):
+    words = [f"w{k}" for k in range(108)]
+    rows = [(doc_id, " ".join(words[at : at + 100])) for doc_id, at in ((1, 0), (None, 4), (3, 8))]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(1, 1), (None, 1), (3, 1)}
+
+
 def test_near_duplicates_with_an_added_end_are_dropped(spark):
     words = [f"w{k}" for k in range(230)]
     rows = [(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[:140] + words[:60]))]
