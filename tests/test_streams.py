@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import messages, tick
 from tickwright.operators.messages import parse_ticks
 from tickwright.plans import ticks as tick_jobs
-from tickwright.streaming import jobs
+from tickwright.streaming import jobs, live
 from tickwright.streaming.bars import stream_bars
 from tickwright.streaming.dedup import stream_dedup_ticks
 from tickwright.streaming.runner import StreamGroup, file_sink, run_until_done
@@ -153,7 +153,7 @@ def test_one_future_tick_does_not_stop_the_bars(spark, scratch):
     for file in sorted(glob.glob(f"{topic}/*.parquet"), key=os.path.getmtime):
         spark.read.parquet(file).withColumn("topic", F.lit("quotes")).coalesce(1).write.mode("append").parquet(renamed)
     root = f"{scratch}/live"
-    group = jobs.start_pipeline(spark, renamed, root, topic="quotes", window="1 minute", max_ahead="1 day",
+    group = live.start_pipeline(spark, renamed, root, topic="quotes", window="1 minute", max_ahead="1 day",
                                 bar_trigger="1 second", archive_trigger="1 second", rocksdb_state=False)
     with group:
         group.finish(group.queries)
@@ -219,7 +219,7 @@ def test_live_pipeline_starts_runs_and_stops(spark, small_tables):
     spool_topic(spark, messages, topic, rows_per_file=1000)
     root = fresh_dir(spark, "live")
     provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    group = jobs.start_pipeline(spark, topic, root, bar_trigger="1 second", archive_trigger="1 second",
+    group = live.start_pipeline(spark, topic, root, bar_trigger="1 second", archive_trigger="1 second",
                                 rocksdb_state=False)
     try:
         deadline = time.time() + 120

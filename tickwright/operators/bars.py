@@ -111,6 +111,18 @@ def aggregate_bars(
     return out
 
 
+def count_once(ticks: DataFrame, keys: Sequence[str], order_by: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """One tick per ``keys``, with the columns ``carry`` of the copy that is least by ``order_by``.
+
+    A grouped aggregate, so it also runs on streams, where its state holds one row per key.
+    """
+    if tuple(order_by) == DELIVERY_ORDER:
+        return keep_first_by(ticks, keys, delivery_key(), carry)
+    if len(order_by) == 1 and _scalar_order(ticks, order_by[0]):
+        return keep_first_by(ticks, keys, order_then_content_key(ticks, order_by[0], carry), carry)
+    return keep_first(ticks, keys, order_by, carry)
+
+
 def price_bars(
     ticks: DataFrame,
     size: str = "1 minute",
@@ -134,14 +146,7 @@ def price_bars(
     bucketed = bucket_ticks(ticks, size, time_col)
     if dedup:
         carry = ["price", "event_us"] + ([tiebreak] if tiebreak else [])
-        keys = [*dedup_keys, "window_us"]
-        if tuple(order_by) == DELIVERY_ORDER:
-            bucketed = keep_first_by(bucketed, keys, delivery_key(), carry)
-        elif len(order_by) == 1 and _scalar_order(bucketed, order_by[0]):
-            key = order_then_content_key(bucketed, order_by[0], carry)
-            bucketed = keep_first_by(bucketed, keys, key, carry)
-        else:
-            bucketed = keep_first(bucketed, keys, order_by, carry)
+        bucketed = count_once(bucketed, [*dedup_keys, "window_us"], order_by, carry)
     return aggregate_bars(
         bucketed, size, tiebreak=tiebreak, price_scale=price_scale
     ).select(*BAR_COLUMNS)

@@ -127,17 +127,18 @@ def quote_tick_publish(
     deployment: str = "default",
     *,
     servers: str | None = None,
+    topic: str = "events",
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the watched quotes of a deployment as tick messages.
+    """Publish the watched quotes of a deployment as tick messages of ``topic``.
 
     With ``servers`` the messages go to Kafka; otherwise to a topic folder,
     which is read back and returned (fields parsed from each payload).
     """
     messages = quote_tick_messages(spark, tables_dir, deployment)
     if servers:
-        publish(messages, servers=servers)
+        publish(messages, servers=servers, topic=topic)
         return messages
     topic_dir = out_dir or fresh_dir(spark, "quote-topic")
-    publish(messages, path=topic_dir)
-    return parse_ticks(read_topic(spark, path=topic_dir), keep=["value"]).select(*TICK_FIELDS, "value")
+    publish(messages, path=topic_dir, topic=topic)
+    return parse_ticks(read_topic(spark, path=topic_dir, topic=topic), keep=["value"]).select(*TICK_FIELDS, "value")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tickwright.schemas import MESSAGE
 from tickwright.sources.tables import stream_path
 
+# Session setting: tasks that a topic read from files is dealt to before it is parsed.
+PARSE_TASKS = "spark.tickwright.parseTasks"
+
 MESSAGE_COLUMNS = [f.name for f in MESSAGE.fields]
 
 
@@ -52,11 +55,20 @@ def read_topic(
     topic: str = "events",
     stream: bool = False,
     start: str = "earliest",
+    since: float | None = None,
     max_per_trigger: int | None = None,
     files_per_trigger: int | None = None,
     group_prefix: str | None = None,
 ) -> DataFrame:
-    """Every record of the topic once: topic, partition, offset, timestamp, value."""
+    """Every record of the topic once: topic, partition, offset, timestamp, value.
+
+    ``start`` is where a Kafka stream begins. For a folder, ``since`` does the
+    same: files last changed before it, in seconds since 1970, are left out.
+
+    Parsing takes as many tasks as the read has splits. A topic that lies in few
+    row groups is dealt to more tasks where the session sets ``PARSE_TASKS``; this
+    shuffles all payloads, so leave it unset for topics of many files.
+    """
     if servers:
         opts = kafka_options(
             servers, topic, start=start, max_per_trigger=max_per_trigger if stream else None,
@@ -74,4 +86,8 @@ def read_topic(
         df = stream_path(spark, reader, path)
     else:
         df = spark.read.schema(MESSAGE).parquet(path)
-    return df.where(F.col("topic") == F.lit(topic)) if topic else df
+    if since is not None:
+        df = df.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(int(since * 1e6))))
+    df = df.where(F.col("topic") == F.lit(topic)) if topic else df
+    tasks = spark.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``, runs its queries until the input
 present at start is consumed (``availableNow``), and returns the table its
-sink wrote, read back as a batch. :func:`start_pipeline` runs the same queries
-continuously at the usual cadence (30 s archives, 1 minute bars).
+sink wrote, read back as a batch. :mod:`tickwright.streaming.live` runs the same
+queries together and continuously.
 
 Layout under a job's root: ``ticks/{parquet,csv}``, ``bars/{parquet,csv}``,
 ``checkpoints/<query>``; every sink has its own checkpoint.
@@ -15,41 +15,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from tickwright.functions import duration_micros
+from tickwright.operators.bars import DELIVERY_ORDER
 from tickwright.operators.messages import decode_messages, encode_ticks, parse_ticks, split_quarantine
 from tickwright.operators.quotes import resolve_quotes, select_watchlist, to_ticks
 from tickwright.operators.quotes import watchlist_symbols as watchlist_rows
 from tickwright.plans.archive import archive_rows
 from tickwright.schemas import ARCHIVE, BAR, MESSAGE, TICK_FIELDS
 from tickwright.session import fresh_dir, pin_utc
-from tickwright.sinks.files import CSV_OPTIONS, read_bar_table, read_csv_table
+from tickwright.sinks.files import CSV_OPTIONS, read_bar_table
 from tickwright.sinks.topic import publish, spool_topic
 from tickwright.sources.tables import read_table, read_table_stream, table_path
 from tickwright.sources.topic import read_topic
 from tickwright.streaming.bars import stream_bars
 from tickwright.streaming.dedup import stream_dedup_ticks
-from tickwright.streaming.runner import StreamGroup, file_sink, progress_history, run_until_done, with_trigger
+from tickwright.streaming.runner import file_sink, progress_history, run_until_done
+from tickwright.streaming.versions import latest_versions, versions_writer
 
 LATENESS = "2 minutes"
-DELIVERY = ["timestamp", "partition", "offset"]
+BAR_KEYS = ["symbol", "window_start"]
 
 
 # --- sources ---------------------------------------------------------------
 
 def topic_stream(spark: SparkSession, path: str | None, *, servers: str | None = None,
-                 topic: str = "events", start: str = "earliest",
+                 topic: str = "events", start: str = "earliest", since: float | None = None,
                  max_per_trigger: int | None = None, files_per_trigger: int | None = None,
                  group_prefix: str | None = None) -> DataFrame:
     """The tick topic as a stream, with a fixed schema; by default from the earliest offset.
 
     A Kafka topic is split over the cluster's cores by ``minPartitions``; a
-    folder standing in for the topic, by its files' splits.
+    folder standing in for the topic, by its files' splits; ``since`` leaves out
+    its files from before that time.
     """
     pin_utc(spark)
     return read_topic(
-        spark, path=path, servers=servers, topic=topic, stream=True, start=start,
+        spark, path=path, servers=servers, topic=topic, stream=True, start=start, since=since,
         max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger,
         group_prefix=group_prefix,
     )
@@ -71,18 +74,30 @@ def _spooled_topic(spark: SparkSession, tables_dir: str, root: str, rows: int) -
 # --- writers ---------------------------------------------------------------
 
 def final_bar_writer(ticks: DataFrame, root: str, *, size: str = "1 minute", lateness: str = LATENESS,
-                     order_by: Sequence[str] | None = tuple(DELIVERY), tiebreak: str | None = None,
-                     price_scale: int | None = None, name: str = "bars_parquet"):
+                     order_by: Sequence[str] = DELIVERY_ORDER, tiebreak: str | None = None,
+                     price_scale: int | None = None, stamped: bool = False, name: str = "bars_parquet"):
     """Append-mode bars into ``root/bars/parquet``, partitioned by date.
 
     Copies sharing a dedup key count as the least by ``order_by`` (earliest
-    delivered by default)."""
+    delivered by default). ``stamped`` bars have the time of their micro-batch in
+    ``write_time``; the checkpoint keeps it, so a repeated batch has it again."""
     bars = stream_bars(ticks, size, lateness, order_by=order_by, tiebreak=tiebreak,
                        price_scale=price_scale)
+    if stamped:
+        bars = bars.withColumn("write_time", F.current_timestamp())
     return file_sink(bars, f"{root}/bars/parquet", f"{root}/checkpoints/{name}",
                      partition_by=["date"]).queryName(f"{name}_{_tag(root)}")
 
 
+def running_bar_writer(ticks: DataFrame, root: str, *, size: str = "1 minute", lateness: str = LATENESS,
+                       shown: int = 20):
+    """Update-mode bars: each micro-batch's changed ones are printed, ``shown`` of
+    them untruncated, and kept as versions under ``root/bars/running``."""
+    bars = stream_bars(ticks, size, lateness, running=True, with_date=False)
+    return versions_writer(bars, f"{root}/bars/running", f"{root}/checkpoints/running", BAR_KEYS, shown).queryName(
+        f"running_{_tag(root)}")
+
+
 def csv_mirror_writer(spark: SparkSession, source: str, target: str, checkpoint: str,
                       schema, *, partition_by: Sequence[str] | None = None, name: str):
     """Copy a Parquet table written by a file sink to CSV, as a stream.
@@ -107,27 +122,6 @@ def _tag(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
 
 
-def _versions_writer(stream: DataFrame, path: str, checkpoint: str, name: str):
-    """Update-mode output kept as versions: each micro-batch's changed rows go
-    to ``path/batch_id=<id>``; a retried batch overwrites its own folder."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return (
-        stream.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint).queryName(f"{name}_{_tag(path)}")
-    )
-
-
-def latest_versions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last emitted version of each key of a versions table."""
-    table = spark.read.parquet(path)
-    cols = [c for c in table.columns if c not in (*keys, "batch_id")]
-    last = F.max_by(F.struct(*cols), F.col("batch_id")).alias("v")
-    return table.groupBy(*keys).agg(last).select(*keys, *[F.col("v").getField(c).alias(c) for c in cols])
-
-
 def preview(stream: DataFrame, *, rows: int = 20, output_mode: str = "append"):
     """A console sink printing whole values (untruncated), ``rows`` per batch."""
     return (
@@ -162,6 +156,22 @@ def minute_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_final_bars(spark, _topic(spark, tables_dir), fresh_dir(spark, "minute-bars-stream"))
 
 
+def stream_bar_latency(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """How long after its window each final bar was written, in microseconds.
+
+    Bars of ticks dated in the future have a negative latency. A later call with
+    the same ``root`` goes on where the last one stopped, and bars that are
+    written already keep their time.
+    """
+    root = root or fresh_dir(spark, "bar-latency")
+    run_until_done(spark, [final_bar_writer(parse_ticks(_topic(spark, tables_dir)), root, stamped=True)])
+    written = T.StructType([*BAR.fields, T.StructField("write_time", T.TimestampType())])
+    latency = F.unix_micros("write_time") - F.unix_micros("window_end")
+    return spark.read.schema(written).parquet(f"{root}/bars/parquet").select(
+        "symbol", "window_start", "window_end", "write_time", latency.alias("latency_us")
+    )
+
+
 def stream_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final one-hour bars, appended when each hour closes."""
     root = fresh_dir(spark, "hourly-bars-stream")
@@ -187,10 +197,9 @@ def tick_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running_bars(spark: SparkSession, tables_dir: str, size: str) -> DataFrame:
     root = fresh_dir(spark, "running-bars")
-    bars = stream_bars(parse_ticks(_topic(spark, tables_dir)), size, LATENESS, order_by=DELIVERY,
-                       with_date=False)
-    run_until_done(spark, [_versions_writer(bars, f"{root}/versions", f"{root}/checkpoints/running", "running")])
-    return latest_versions(spark, f"{root}/versions", ["symbol", "window_start"])
+    ticks = parse_ticks(_topic(spark, tables_dir))
+    run_until_done(spark, [running_bar_writer(ticks, root, size=size)])
+    return latest_versions(spark, f"{root}/bars/running", BAR_KEYS)
 
 
 def running_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,10 +213,10 @@ def stream_running_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def raw_message_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each message as raw UTF-8 text, appended as it is consumed."""
+    """Each message as raw UTF-8 text, appended to a table as it is consumed; some are printed."""
     root = fresh_dir(spark, "raw-preview")
     text = decode_messages(_topic(spark, tables_dir))
-    run_until_done(spark, [file_sink(text, f"{root}/text", f"{root}/checkpoints/preview")])
+    run_until_done(spark, [file_sink(text, f"{root}/text", f"{root}/checkpoints/preview"), preview(text)])
     return spark.read.parquet(f"{root}/text")
 
 
@@ -238,126 +247,6 @@ def stream_tick_quarantine(spark: SparkSession, tables_dir: str, root: str | Non
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive and bar queries on one topic, in Parquet and CSV; rows per sink.
-
-    All four queries start together. Those that copy a Parquet table to CSV run
-    on until they have all of it. A failure stops the others and is raised.
-    """
-    root = fresh_dir(spark, "fanout")
-    group = StreamGroup(spark)
-    with group:
-        sinks = [
-            group.add(archive_writer(_topic(spark, tables_dir), root).trigger(availableNow=True).start()),
-            group.add(final_bar_writer(parse_ticks(_topic(spark, tables_dir)), root).trigger(availableNow=True).start()),
-        ]
-        copies = _start_mirrors(spark, group, root, "1 second", "1 second")
-        group.wait(sinks)
-        group.finish(copies)
-    counts = [
-        ("archive_parquet", spark.read.schema(ARCHIVE).parquet(f"{root}/ticks/parquet")),
-        ("archive_csv", read_csv_table(spark, f"{root}/ticks/csv", ARCHIVE)),
-        ("bars_parquet", read_bar_table(spark, f"{root}/bars/parquet")),
-        ("bars_csv", read_bar_table(spark, f"{root}/bars/csv", fmt="csv")),
-    ]
-    out = None
-    for sink, table in counts:
-        row = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(sink).alias("sink"), "rows")
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_mirrors(spark: SparkSession, group: StreamGroup, root: str, archive_trigger: str,
-                   bar_trigger: str) -> list[StreamingQuery]:
-    """Start the CSV copies of the archive and the bar table under ``root``.
-
-    A copy reads only committed files when its source already holds the sink's
-    metadata log, which the sink creates as it starts.
-    """
-    copies = []
-    for table, schema, dates, trigger in (("ticks", ARCHIVE, None, archive_trigger), ("bars", BAR, ["date"], bar_trigger)):
-        _await_sink_log(group, f"{root}/{table}/parquet")
-        writer = csv_mirror_writer(spark, f"{root}/{table}/parquet", f"{root}/{table}/csv",
-                                   f"{root}/checkpoints/{table}_csv", schema, partition_by=dates, name=f"{table}_csv")
-        copies.append(group.add(with_trigger(writer, trigger).start()))
-    return copies
-
-
-def start_pipeline(spark: SparkSession, topic_path: str | None, root: str, *,
-                   servers: str | None = None, topic: str = "events", start: str = "earliest",
-                   group_prefix: str | None = None, window: str = "1 minute", lateness: str = LATENESS,
-                   max_ahead: str | None = None, bar_trigger: str = "1 minute",
-                   archive_trigger: str = "30 seconds", max_per_trigger: int | None = None,
-                   files_per_trigger: int | None = None, rocksdb_state: bool = True) -> StreamGroup:
-    """Start the live ingest of one topic and return its queries as a group:
-
-    the archive and the final bars of ``window`` (each in Parquet, with a CSV
-    copy), running bars as versions under ``bars/running``, and a console
-    preview of some messages of each batch. ``wait()`` raises the first failure
-    after stopping the other queries.
-
-    Intake is uncapped unless ``max_per_trigger`` (Kafka) or
-    ``files_per_trigger`` says otherwise. A tick stamped far in the future
-    would move the watermark past all others; with ``max_ahead``, ticks further
-    ahead of their broker time than this count in no bar and go to
-    ``quarantine`` instead.
-
-    With ``rocksdb_state`` the dedup and window state live in RocksDB (off the
-    JVM heap, spilling to local disk) unless the session already names a state
-    store; a checkpoint keeps the provider it was started with. The number of
-    state partitions is likewise fixed at the first start by
-    ``spark.sql.shuffle.partitions``, so size it for the largest expected
-    micro-batch before that start.
-    """
-    pin_utc(spark)
-    if rocksdb_state and not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-    def source() -> DataFrame:
-        return topic_stream(spark, topic_path, servers=servers, topic=topic, start=start,
-                            max_per_trigger=max_per_trigger, files_per_trigger=files_per_trigger,
-                            group_prefix=group_prefix)
-
-    far = F.lit(False)
-    if max_ahead:
-        ahead = F.unix_micros("event_time") - F.unix_micros("timestamp")
-        far = F.coalesce(ahead > duration_micros(max_ahead), F.lit(False))
-    ticks = parse_ticks(source()).where(~far)
-    running = stream_bars(ticks, window, lateness, order_by=DELIVERY, with_date=False)
-    group = StreamGroup(spark)
-    with group:
-        group.add(with_trigger(archive_writer(source(), root), archive_trigger).start())
-        group.add(with_trigger(final_bar_writer(ticks, root, size=window, lateness=lateness), bar_trigger).start())
-        _start_mirrors(spark, group, root, archive_trigger, bar_trigger)
-        versions = _versions_writer(running, f"{root}/bars/running", f"{root}/checkpoints/running", "running")
-        group.add(with_trigger(versions, bar_trigger).start())
-        group.add(with_trigger(preview(decode_messages(source())), archive_trigger).start())
-        if max_ahead:
-            refused = file_sink(parse_ticks(source()).where(far), f"{root}/quarantine", f"{root}/checkpoints/quarantine")
-            group.add(with_trigger(refused, archive_trigger).start())
-    return group
-
-
-def _await_sink_log(group: StreamGroup, path: str, timeout_s: float = 600.0) -> None:
-    """Wait until the file sink writing ``path`` has created its metadata log."""
-    import time
-
-    jvm = group.spark.sparkContext._jvm
-    log = jvm.org.apache.hadoop.fs.Path(f"{path}/_spark_metadata")
-    fs = log.getFileSystem(group.spark.sparkContext._jsc.hadoopConfiguration())
-    deadline = time.time() + timeout_s
-    while not fs.exists(log):
-        for q in group.queries:
-            if q.exception() is not None:
-                raise RuntimeError(f"streaming query {q.name or q.id} failed") from q.exception()
-        if time.time() > deadline:
-            raise TimeoutError(f"no sink log under {path} after {timeout_s} s")
-        time.sleep(0.5)
-
-
 # --- capped micro-batches: late ticks, intake limit, restarts ---------------
 
 def _progress_rows(spark: SparkSession, queries) -> DataFrame:
@@ -499,6 +388,26 @@ def stream_archive_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bar_table(spark, f"{root}/bars/parquet")
 
 
+def watchlist_quote_bars(spark: SparkSession, tables_dir: str, *, topic: str = "events",
+                         root: str | None = None) -> DataFrame:
+    """From quotes to final one-minute bars by way of the topic.
+
+    The priced quotes of all symbols on any watchlist are published as tick
+    messages, which the final-bar job then reads as a stream. Of ticks that share
+    symbol and millisecond, the earliest counts, then the one with the lowest
+    price; so repeated snapshots change nothing, in whatever order they arrive.
+    """
+    pin_utc(spark)
+    root = root or fresh_dir(spark, "quote-bars")
+    listed = watchlist_rows(read_table(spark, tables_dir, "ticker_settings")).select("symbol")
+    quotes = select_watchlist(read_table(spark, tables_dir, "quote_snapshots"), listed)
+    resolved = resolve_quotes(quotes, read_table(spark, tables_dir, "minute_closes"))
+    publish(encode_ticks(to_ticks(resolved)), path=f"{root}/topic", topic=topic)
+    ticks = parse_ticks(topic_stream(spark, f"{root}/topic", topic=topic))
+    run_until_done(spark, [final_bar_writer(ticks, root, order_by=("event_time", "price"))])
+    return read_bar_table(spark, f"{root}/bars/parquet")
+
+
 def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str = "default",
                          *, servers: str | None = None, topic: str = "events", root: str | None = None) -> DataFrame:
     """Publish watched quote snapshots as tick messages as they arrive.
@@ -549,15 +458,14 @@ def stream_quote_publish(spark: SparkSession, tables_dir: str, deployment: str =
 
 __all__ = [
     "bars_resume_after_stop",
-    "ingest_fanout",
     "kafka_topic_scan",
     "late_tick_drops",
     "minute_bars_stream",
     "preview",
     "raw_message_preview",
     "running_minute_bars",
-    "start_pipeline",
     "stream_archive_bars",
+    "stream_bar_latency",
     "stream_bar_csv_mirror",
     "stream_hourly_bars",
     "stream_intake_limit",
@@ -569,4 +477,5 @@ __all__ = [
     "stream_watermark_progress",
     "tick_archive_stream",
     "uninterrupted_capped_bars",
+    "watchlist_quote_bars",
 ]

@@ -5,8 +5,8 @@ most the greatest event time minus the lateness; those are its final bars.
 """
 
 from tickwright.plans.archive_sql import ARCHIVE_BARS_SQL
-from tickwright.plans.bars_sql import HOURLY_BARS_SQL, MINUTE_BARS_SQL
-from tickwright.plans.quotes_sql import QUOTE_TICK_PUBLISH_SQL
+from tickwright.plans.bars_sql import HOURLY_BARS_SQL, MINUTE_BARS_SQL, bars_sql_over
+from tickwright.plans.quotes_sql import QUOTE_TICK_PUBLISH_SQL, WATCHLIST_SYMBOLS_SQL, filled_sql
 from tickwright.plans.ticks_sql import PARSED_TICKS_SQL
 
 _MAX_TOPIC_TIME = f"(WITH {PARSED_TICKS_SQL} SELECT max(event_time) FROM parsed_ticks)"
@@ -44,6 +44,23 @@ UNION ALL SELECT 'bars_parquet', count(*) FROM ({FINAL_MINUTE_BARS_SQL})
 UNION ALL SELECT 'bars_csv', count(*) FROM ({FINAL_MINUTE_BARS_SQL})
 """
 
+LIVE_TOPIC_INGEST_SQL = f"""
+SELECT sink AS output, rows FROM ({INGEST_FANOUT_SQL})
+UNION ALL SELECT 'running_bars', count(*) FROM ({MINUTE_BARS_SQL})
+UNION ALL SELECT 'message_preview', count(*) FROM tick_messages
+"""
+
+# The counted copy of a quote is the earliest, then the cheapest: these stand in for the delivery order.
+_QUOTE_TICKS = f"""{filled_sql().strip().removeprefix("WITH ")},
+quote_ticks AS (
+  SELECT symbol, price, epoch_us(quote_time) // 1000 AS ts_epoch_ms, quote_time AS event_time,
+         quote_time AS "timestamp", price AS "partition", 0 AS "offset"
+  FROM filled WHERE price IS NOT NULL AND symbol IN (SELECT symbol FROM ({WATCHLIST_SYMBOLS_SQL}))
+)"""
+WATCHLIST_QUOTE_BARS_SQL = final_sql(
+    bars_sql_over(_QUOTE_TICKS, "quote_ticks", 60_000_000), f"(WITH {_QUOTE_TICKS} SELECT max(event_time) FROM quote_ticks)"
+)
+
 STREAM_WATERMARK_PROGRESS_SQL = f"""
 WITH {PARSED_TICKS_SQL},
 mark AS (SELECT max(event_time) AS max_event_time,

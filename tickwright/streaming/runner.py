@@ -61,14 +61,19 @@ def progress_history(spark: SparkSession, updates: int) -> Iterator[None]:
 
 
 class StreamGroup:
-    """Queries that start, run and stop as one unit."""
+    """Queries that start, run and stop as one unit.
+
+    Some may be copies, which read what the others write."""
 
     def __init__(self, spark: SparkSession, queries: Sequence[StreamingQuery] = ()):
         self.spark = spark
         self.queries: list[StreamingQuery] = list(queries)
+        self._copies: list[StreamingQuery] = []
 
-    def add(self, query: StreamingQuery) -> StreamingQuery:
+    def add(self, query: StreamingQuery, *, copies: bool = False) -> StreamingQuery:
         self.queries.append(query)
+        if copies:
+            self._copies.append(query)
         return query
 
     def __enter__(self) -> StreamGroup:
@@ -89,32 +94,35 @@ class StreamGroup:
             q.stop()
         self.wait(queries)
 
+    def drain(self) -> None:
+        """Wait until the queries have ended, and let copies take in all that these wrote."""
+        self.wait([q for q in self.queries if q not in self._copies])
+        self.finish(self._copies)
+
     def stop(self) -> None:
         for q in self.queries:
             if q.isActive:
                 q.stop()
 
-    def _failure(self):
-        for q in self.queries:
-            err = q.exception()
-            if err is not None:
-                return q, err
-        return None
+    def raise_failure(self) -> None:
+        """If a query has failed, stop the rest and raise its failure."""
+        for query in self.queries:
+            if failure := query.exception():
+                self.stop()
+                raise RuntimeError(f"streaming query {query.name or query.id} failed") from failure
 
     def wait(self, queries: Sequence[StreamingQuery] | None = None, poll_seconds: float = 1.0) -> None:
         """Wait until ``queries`` (by default all) have ended; on the first failure
         of any query in the group stop the rest and raise."""
         waiting = self.queries if queries is None else queries
         try:
-            while any(q.isActive for q in waiting) and not self._failure():
+            while any(q.isActive for q in waiting):
+                self.raise_failure()
                 for q in waiting:
                     q.awaitTermination(poll_seconds)
         except StreamingQueryException:
-            pass  # the failed query is found below, however its failure came to light
-        if failed := self._failure():
-            self.stop()
-            query, err = failed
-            raise RuntimeError(f"streaming query {query.name or query.id} failed") from err
+            pass  # raised below with the query's name
+        self.raise_failure()
 
 
 def run_until_done(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> list[StreamingQuery]:
