@@ -46,14 +46,14 @@ def test_fields_follow_the_wire_rules(spark):
 def test_wrong_types_and_trailing_text(spark):
     """Made-up payloads: text fields sent as other types, and more or less than one object."""
     kept = ['{"symbol":true,"ts":5,"volume":1}', '{"symbol":{"a":1},"ts":[1],"volume":1}',
-            '{"symbol":[2],"price":NaN,"ts":false,"volume":1}']
+            '{"symbol":[2],"price":NaN,"ts":false,"volume":1}', '{"symbol":NaN,"ts":-Infinity,"volume":1}']
     text = ['{"symbol":"true","ts":"5","price":NaN}', '{"symbol":"[x","ts":"{","price":1}']
     unreadable = ['{"symbol":"A"} junk', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"},{"symbol":"B"}',
                   "{'symbol':'A'}", '{"symbol":"A"}]']
     got = _rows(spark, kept + text + unreadable)
-    assert [(got[i]["symbol"], got[i]["ts"], got[i]["volume"]) for i in range(3)] == [(None, None, 1)] * 3
-    assert [(got[i]["symbol"], got[i]["ts"]) for i in (3, 4)] == [("true", "5"), ("[x", "{")]
-    assert all(got[i]["symbol"] is None for i in range(5, 10))
+    assert [(got[i]["symbol"], got[i]["ts"], got[i]["volume"]) for i in range(4)] == [(None, None, 1)] * 4
+    assert [(got[i]["symbol"], got[i]["ts"]) for i in (4, 5)] == [("true", "5"), ("[x", "{")]
+    assert all(got[i]["symbol"] is None for i in range(6, 11))
     reasons = {r["offset"]: r["reason"] for r in quarantine(messages(spark, [*unreadable, '\t{"x":1}', "{}"])).collect()}
     assert [reasons[i] for i in range(7)] == ["unreadable"] * 5 + ["no_symbol"] * 2
 

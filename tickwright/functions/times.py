@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # Accepted instant text: date, 'T' or a space, hh:mm:ss, an optional fraction
 # of up to six digits and an optional zone, 'Z' or +hh:mm / -hh:mm.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Render pattern: UTC with six decimals and a +00:00 offset.
 ISO_RENDER = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -21,7 +20,9 @@ def parse_iso_time(text: Column) -> Column:
 
     Text without a zone is read as UTC whatever the session zone is.
     """
-    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # In text of this form, only a zone has a sign six places from the end.
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 
 

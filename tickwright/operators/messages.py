@@ -48,20 +48,23 @@ def _price(price: Column, text: Column) -> Column:
     """``price``, except that the text "NaN" or "Infinity" sent quoted is text,
     not a number. Only non-finite prices pay for the second look at the payload."""
     special = F.isnan(price) | (F.abs(price) == F.lit(float("inf")))
-    return F.when(special & _sent_as_text(text, "price"), F.lit(None)).otherwise(price)
+    return F.when(special, F.when(~_sent_as_text(text, "price"), price)).otherwise(price)
 
 
 def _text_field(value: Column, text: Column, field: str, other: str) -> Column:
     """``value``, unless it was sent as another type than text.
 
     Spark's reader gives other values as their JSON text. Only values that look
-    like such text, by the pattern ``other``, pay for a second look at the payload.
+    like such text, by the pattern ``other``, pay for a second look at the payload:
+    within a nested ``when``, as Spark evaluates both sides of an ``&`` ahead if
+    other columns share a part of them.
     """
-    return F.when(value.rlike(other) & ~_sent_as_text(text, field), F.lit(None)).otherwise(value)
+    return F.when(value.rlike(other), F.when(_sent_as_text(text, field), value)).otherwise(value)
 
 
-_NOT_SCALAR = r"^(true|false|[\[{][\s\S]*)\z"
-_NOT_TEXT = r"^(true|false|[-+0-9.eE]+|[\[{][\s\S]*)\z"
+# A bare NaN or Infinity comes out of Spark's reader in quotes.
+_NOT_SCALAR = r"^(true|false|\"[-+A-Za-z]+\"|[\[{][\s\S]*)\z"
+_NOT_TEXT = r"^(true|false|\"[-+A-Za-z]+\"|[-+0-9.eE]+|[\[{][\s\S]*)\z"
 
 
 def parse_ticks(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
