@@ -299,7 +299,9 @@ def test_random_field_finds_what_the_patterns_miss(spark):
     assert masked[-1]["t"] == "call [PHONE] [CARD] now"
 
 
-def test_groups_against_all_pairs(spark):
+@pytest.mark.parametrize("block", [shingle_join.BLOCK, 3])
+def test_groups_against_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)  # groups in one block, and in many
     rng, rows = random.Random(6), []
     for family in range(6):
         base = [f"w{family}x{rng.randrange(400)}" for _ in range(rng.choice([4, 40, 150]))]
