@@ -135,6 +135,19 @@ def test_random_letters_and_symbol_junk_fail_while_prose_stays(spark, data_root)
         assert np.mean(stays) > 0.98, lang
 
 
+def test_copies_change_no_verdict(spark, small_tables):
+    """Good documents stay beside any number of copies, exact or near, of one of them."""
+    vocabulary = tokenizer_file(token_quality.VOCABULARY)
+    docs = documents(spark, small_tables).select("doc_id", "text", "lang")
+    good = {r["doc_id"] for r in token_quality.good_documents(docs, vocabulary).collect()}
+    one = docs.where(F.col("doc_id").isin(*good) & (F.length("text") > 500)).orderBy("doc_id").limit(1)
+    copies = one.crossJoin(spark.range(900).withColumnRenamed("id", "copy"))
+    for text in (F.col("text"), F.concat("text", F.lit(" number "), F.col("copy").cast("string"))):
+        many = copies.select(F.lit(-1).cast("long").alias("doc_id"), text.alias("text"), "lang")
+        kept = token_quality.good_documents(docs.union(many), vocabulary)
+        assert good <= {r["doc_id"] for r in kept.select("doc_id").distinct().collect()}
+
+
 def test_host_rules_and_mined_rules(spark):
     judge = {u: url_rules.split_url(u)[:2] for u in ("http://A.Example.org/es/1?x", "http://example.com", "none")}
     assert judge["http://A.Example.org/es/1?x"] == ("a.example.org", "/es/1") and judge["none"] == ("", "")

@@ -44,6 +44,8 @@ BANDS = {
 
 LEAST_TEXTS = 30  # in a language, or else in a script, that bands are taken from
 REACH = 12  # a band ends so many times as far from the median as the quartile does
+# However alike the texts are, bands reach down by these shares of the median, as short and odd good texts do.
+LEAST_REACH = {"chars": 0.15, "entropy": 0.3}
 # Shares that say nothing in any language: an emoji is four bytes, and a price or a heading has a symbol.
 SPARE_BYTES, SPARE_SYMBOLS = 0.1, 0.05
 
@@ -166,8 +168,9 @@ def judged_in_bands(docs: DataFrame, judged: str, language: str = "lang") -> Dat
     """``docs`` with ``kept`` in the column ``judged`` false also for texts outside their language's bands.
 
     ``judged`` is made by :func:`text_quality`. It is written to the shared folder with the other
-    columns first, so that texts are measured once. Bands come from all texts within the stated
-    limits; languages with few of them have the bands of their script.
+    columns first, so that texts are measured once. Bands come from all distinct texts within the
+    stated limits, so copies don't narrow them. A language with under ``LEAST_TEXTS`` of these has
+    the bands of its script, and a script with fewer has the stated limits only.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "quality")
@@ -182,15 +185,19 @@ def judged_in_bands(docs: DataFrame, judged: str, language: str = "lang") -> Dat
         middle = F.percentile_approx(measure, 0.5)
         return middle + REACH * (F.percentile_approx(measure, quartile) - middle)
 
+    def low_end(name: str) -> Column:
+        return F.least(end(low[name], 0.25), (1 - LEAST_REACH[name]) * F.percentile_approx(low[name], 0.5))
+
     bands = (
         docs.where(found["kept"])
         .select(found.alias(judged), found["script"].alias("script"), F.col(language).alias("language"))
+        .distinct()  # equal texts have equal counts and measures
         .rollup("script", "language")
         .agg(
             F.grouping_id().alias("level"),
             F.count("*").alias("n"),
             F.struct(
-                *(end(measure, 0.25).alias(name) for name, measure in low.items()),
+                *(low_end(name).alias(name) for name in low),
                 *((end(measure, 0.75) + spare).alias(name) for name, (measure, spare) in high.items()),
             ).alias("band"),
         )
@@ -223,7 +230,11 @@ def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality counts, token measures and verdict of every document."""
+    """Quality counts, token measures and verdict of every document.
+
+    The bands of a language need 30 distinct texts (see :func:`judged_in_bands`), so a
+    document in a rare language can be judged more strictly once its table has grown.
+    """
     judged = text_quality(F.col("text"), tokenizer_file(VOCABULARY)).alias("judged")
     measured = documents(spark, tables_dir).select("doc_id", "lang", judged)
     return judged_in_bands(measured, "judged").select("doc_id", "judged.*")
