@@ -276,6 +276,26 @@ def test_packed_ids_match_the_tokenizer():
     encode = sequence_packing.Encoder(tokenizer_file(sequence_packing.VOCABULARY))
     for text in filter(None, ODD_TEXTS[:7] + ["It's ÉCOLE, déjà-vu... «Straße» İ Σίσυφος 12,5%", "é Å. <|endoftext|>"]):
         assert encode(text) == encode._encode_any(text), text[:40]
+    deal = random.Random(8)
+    signs = [*"aZßéİıΣς漢1", "e\u0301", "\u0307", *".,;'- ", "...", "\t", "\u00a0", "😀"]
+    for _ in range(5000):
+        text = "".join(deal.choices(signs, k=deal.randrange(1, 9)))
+        assert encode(text) == encode._encode_any(text), ascii(text)
+
+
+def test_rejection_of_held_out_documents(spark, data_root):
+    """Half of the labels are learned from; columns of the documents may have any names."""
+    tables = f"{data_root}/sf0.1"
+    labels = site_quality.rejected_labels(spark, tables).withColumn("learned", F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
+    docs = documents(spark, tables)
+    for name in ("share_host", "share_path", "share_path_share", "host_share", "Evidence", "rejection"):
+        docs = docs.withColumn(name, F.lit(1))
+    judged, name = site_quality.rejection(docs, labels.where("learned"))
+    assert judged.columns == [*docs.columns, name]
+    rejected = (F.col(name) >= site_quality.REJECT).cast("int")
+    shares = judged.join(labels.where("not learned"), "doc_id").groupBy("rejected").agg(F.avg(rejected)).collect()
+    shares = dict(map(tuple, shares))
+    assert shares[True] > 0.7 and shares[False] < 0.02
 
 
 def test_patterns_against_plain_expressions():

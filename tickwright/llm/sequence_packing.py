@@ -138,24 +138,23 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
-        self._point, self._comma = self._encode_any("."), self._encode_any(",")
+        self._marks = {mark: self._encode_any(mark) for mark in ("", ".", ",")}
         self._runs = WordCache(lambda runs: map(self._encode, runs))
 
     def _encode(self, run: str) -> bytes:
-        if run.isalpha():
-            return self._encode_word(run)
-        if run[:-1].isalpha() and run[-1] in ".,":
-            return self._encode_word(run[:-1]) + (self._point if run[-1] == "." else self._comma)
-        return self._encode_any(run)
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a run of letters, which the vocabulary's rules keep together."""
+        mark = run[-1:] if run[-1:] in self._marks else ""
+        word = run[: len(run) - len(mark)]
+        ids = self._encode_word(word) if word.isalpha() else None
+        return self._encode_any(run) if ids is None else ids + self._marks[mark]
+
+    def _encode_word(self, word: str) -> bytes | None:
+        """Ids of a run of letters, if the vocabulary's rules keep it together and apart from a mark after it."""
         if word.isascii():
             plain = word.lower()
         else:
             plain = "".join(c.lower() for c in normalize("NFC", word))
             if not plain.isalpha():  # a few letters gain a mark in lower case, where the rules split
-                return self._encode_any(word)
+                return None
             plain = "".join(map(_ALPHABET.__getitem__, plain.encode()))
         ids = [token.id for token in self._merge(plain)]
         return struct.pack(f"<{len(ids)}I", *ids)

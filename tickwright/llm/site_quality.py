@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm.texts import documents, text_function, unused_name
+from tickwright.session import fresh_dir
 from tickwright.sources.tables import table_path
 
 SAMPLE = 20_000  # labelled documents that signs are learned from, about
@@ -115,6 +116,12 @@ def site_shares(labelled: DataFrame, host: str, path: str, global_share: float)
     return hosts, paths.select("host", "path", _shrunk(paths, "host_share").alias("path_share"))
 
 
+def _written(table: DataFrame, label: str) -> DataFrame:
+    path = fresh_dir(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def rejection(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> tuple[DataFrame, str]:
     """``docs`` with one more column, the probability that a document is to be rejected, and its name.
 
@@ -141,20 +148,19 @@ def rejection(docs: DataFrame, labels: DataFrame, host: str = "source", path: st
 
         return judge
 
-    evidence, share, name = (unused_name(docs, x) for x in ("evidence", "share", "rejection"))
-    sites = paths.select("host", "path", "path_share").withColumnsRenamed(
-        {"host": f"{share}_host", "path": f"{share}_path", "path_share": f"{share}_of_path"}
+    evidence, name = unused_name(docs, "evidence"), unused_name(docs, "rejection")
+    column = {c: unused_name(docs, f"share_{c}") for c in ("host", "path", "path_share", "of_host", "host_share")}
+    # Written first, so that Spark knows how small these tables are; texts then needn't travel to them.
+    sites = _written(paths, "sites").withColumnsRenamed(column)
+    hosts = _written(hosts, "hosts").select(
+        F.col("host").alias(column["of_host"]), F.col("host_share").alias(column["host_share"])
     )
-    hosts = hosts.withColumnsRenamed({"host": f"{share}_hosts", "host_share": f"{share}_of_host"})
-    p = F.coalesce(F.col(f"{share}_of_path"), F.col(f"{share}_of_host"), F.lit(global_share))
+    p = F.coalesce(F.col(column["path_share"]), F.col(column["host_share"]), F.lit(global_share))
+    same_path = F.col(host).eqNullSafe(F.col(column["host"])) & F.col(path).eqNullSafe(F.col(column["path"]))
     joined = (
         docs.withColumn(evidence, text_function(start, "evidence double")(F.col("text"))["evidence"])
-        .join(
-            sites,
-            F.col(host).eqNullSafe(F.col(f"{share}_host")) & F.col(path).eqNullSafe(F.col(f"{share}_path")),
-            "left",
-        )
-        .join(hosts, F.col(host).eqNullSafe(F.col(f"{share}_hosts")), "left")
+        .join(sites, same_path, "left")
+        .join(hosts, F.col(host).eqNullSafe(F.col(column["of_host"])), "left")
     )
     odds = F.col(evidence) + F.log(p / (1 - p)) - prior
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], (1 / (1 + F.exp(-odds))).alias(name)), name
