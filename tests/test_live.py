@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import messages, tick
 from tickwright.operators.messages import parse_ticks
-from tickwright.streaming import jobs, live
+from tickwright.streaming import alerts, jobs, live
 from tickwright.streaming.bars import stream_bars
 from tickwright.streaming.versions import VersionsSink, folded_by, latest_versions
 
@@ -99,3 +99,20 @@ def test_old_versions_are_folded_away(spark, scratch, monkeypatch, repeated):
         expected |= {(None if b % 5 == 4 else b % 5): b for b in range(batch + 1)}
         assert table == expected
     assert len([f for f in os.listdir(f"{scratch}/v") if f.startswith("batch_id")]) <= 10
+
+
+def test_price_alerts_survive_a_restart(spark, scratch):
+    """A bar that comes after a restart is compared with one from before, and no alert is repeated."""
+
+    def ticks(*rows):
+        return [tick(symbol, price, f"2026-03-02T{time}Z") for symbol, price, time in rows]
+
+    root = f"{scratch}/alerts"
+    deliver(spark, scratch, ticks(("A", 100.0, "14:30:00"), ("clock", 1.0, "14:33:10")))
+    assert alerts.price_move_alerts(spark, scratch, root=root).collect() == []
+    later = (" a", 102.0, "14:33:00"), ("A", 90.0, "14:50:00"), ("A", float("nan"), "14:51:00"), ("A", 90.5, "14:52:00")
+    deliver(spark, scratch, ticks(*later, ("clock", 1.0, "15:00:00")), first=10)
+    for _ in range(2):
+        found = alerts.price_move_alerts(spark, scratch, root=root).collect()
+        moves = [(r["symbol"], f"{r['window_start']:%H:%M}", r["previous_price"], r["change_pct"]) for r in found]
+        assert moves == [("A", "14:33", 100.0, 2.0)]

@@ -61,3 +61,47 @@ def test_coverage_counts_a_symbol_alike_on_every_list(spark):
     found = {(r["name"], r["symbol"]): (r["messages"], r["minutes"], r["last_seen"]) for r in market.coverage(lists, ticks).collect()}
     last = parse_ticks(messages(spark, sent)).where("offset = 4").first()["timestamp"]
     assert found == {("x", "A"): (4, 2, last), ("y", "A"): (4, 2, last), ("y", "SILENT"): (0, 0, None)}
+
+
+def test_index_holds_values_and_ends_with_the_day(spark):
+    table = bars(spark, ("A", "02 14:30", 10.0), ("B", "02 14:31", 50.0), ("A", "02 14:32", 11.0), ("A", "02 14:33", NAN),
+                 ("B", "02 14:34", 0.0), ("B", "03 14:30", 7.0))
+    lists = spark.createDataFrame([("x", "A"), ("x", "B"), ("y", "B"), ("z", "NONE")], "name string, symbol string")
+    found = {(r["name"], r["minute"].strftime("%d %H:%M")): (r["symbols"], r["level"]) for r in market.index_levels(table, lists).collect()}
+    assert found == {
+        ("x", "02 14:30"): (1, 100.0), ("x", "02 14:31"): (2, 100.0), ("x", "02 14:32"): (2, pytest.approx(105.0)),
+        ("x", "03 14:30"): (1, 100.0), ("y", "02 14:31"): (1, 100.0), ("y", "03 14:30"): (1, 100.0),
+    }
+
+
+def test_correlations_need_changes_in_common_hours(spark):
+    prices = {"A": (10, 11, 10, 12), "B": (20, 22, 20, 24), "C": (12, 11, 12, None), "D": (5, 5, 5, 5), "E": (1, None, 3, None)}
+    rows = [(s, f"02 {14 + k}:{10 * k:02}", float(p)) for s, of in prices.items() for k, p in enumerate(of) if p]
+    found = {(r["symbol_a"], r["symbol_b"]): (r["hours"], r["correlation"]) for r in market.hourly_correlations(bars(spark, *rows)).collect()}
+    assert found == {
+        ("A", "B"): (3, pytest.approx(1.0)), ("A", "C"): (2, pytest.approx(-1.0)), ("A", "D"): (3, None),
+        ("B", "C"): (2, pytest.approx(-1.0)), ("B", "D"): (3, None), ("C", "D"): (2, None),
+    }
+
+
+def priced(spark, *rows):
+    at = dt.datetime(2026, 3, 2, 15, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(s, at, "2026-03-02", p, v) for s, p, v in rows],
+                                 "symbol string, event_time timestamp, date string, price double, volume long")
+
+
+def test_volume_weighted_prices_add_up_exactly(spark):
+    big = 2**62
+    table = priced(spark, ("A", 10.0, 100), ("A", 12.0, 300), ("A", None, 5), ("A", 9.0, 0), ("A", 9.0, None), ("B", 2.0, big),
+                   ("B", 2.0, big), ("B", 2.0, big + 1), ("C", NAN, 1), ("D", 1.0, -4))
+    found = {r["symbol"]: (r["ticks"], int(r["volume"]), r["vwap"]) for r in market.volume_weighted(table).collect()}
+    assert math.isnan(found.pop("C")[2])
+    assert found == {"A": (2, 400, 11.5), "B": (3, 3 * big + 1, 2.0)}
+
+
+def test_outliers_are_far_from_the_median(spark):
+    table = priced(spark, *(("A", p, 1) for p in (10.0, 10.2, 0.0, 10.1, NAN, None)), ("B", float("inf"), 1), ("C", -5.0, 1), ("C", -5.0, 1),
+                   ("C", -6.0, 1), ("C", -6.5, 1), ("C", -5.0, 1))
+    rows = market.mark_outliers(table).where("outlier").collect()
+    found = sorted((r["symbol"], str(r["price"]), r["typical_price"]) for r in rows)
+    assert found == [("A", "0.0", 10.05), ("A", "nan", 10.05), ("B", "inf", None), ("C", "-6.5", -5.0)]

@@ -1,7 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from tickwright.functions.prices import fallback, pct_change
+from tickwright.functions.prices import fallback, pct_change, usable_price
 from tickwright.functions.symbols import normalize_symbol, watchlist_entries
 from tickwright.functions.text import decode_utf8
 from tickwright.functions.times import (
@@ -21,6 +21,7 @@ __all__ = [
     "normalize_symbol",
     "parse_iso_time",
     "pct_change",
+    "usable_price",
     "watchlist_entries",
     "window_start_micros",
 ]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions import normalize_symbol, pct_change, window_start_micros
+from tickwright.functions import normalize_symbol, pct_change, usable_price, window_start_micros
 
 MINUTE_US = 60_000_000
+HOUR_US = 60 * MINUTE_US
 
 
 def unbroken_minutes(bars: DataFrame) -> DataFrame:
@@ -88,3 +89,120 @@ def coverage(watchlists: DataFrame, ticks: DataFrame) -> DataFrame:
         "name", "symbol", F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce("minutes", F.lit(0)).alias("minutes"), "last_seen",
     )
+
+
+def index_levels(bars: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Equally weighted index of each watchlist (``name``, ``symbol``), minute by minute within each UTC day.
+
+    A symbol joins with its first usable price of the day at 100 and holds its
+    last value until its next bar. The index runs from the first to the last bar
+    of the list's symbols that day. A price above 0 that is a number is usable;
+    other bars count nowhere.
+    """
+    day = Window.partitionBy("symbol", "date").orderBy("window_start")
+    last_minute = F.timestamp_micros(F.unix_micros(F.date_trunc("day", "window_start")) + F.lit(24 * HOUR_US - MINUTE_US))
+    step = F.expr("INTERVAL 1 MINUTE")
+    values = bars.where(usable_price(F.col("price_last"))).select(
+        "symbol",
+        "date",
+        "window_start",
+        (F.col("price_last") / F.first("price_last").over(day) * 100).alias("value"),
+        F.coalesce(F.lead("window_start").over(day) - step, last_minute).alias("held_until"),
+    )
+    levels = (
+        values.join(watchlists.select("name", "symbol").distinct(), "symbol")
+        .select(
+            "name", "date", "window_start", "value",
+            F.explode(F.sequence("window_start", "held_until", step)).alias("minute"),
+        )
+        .groupBy("name", "date", "minute")
+        .agg(
+            F.count(F.lit(1)).alias("symbols"),
+            F.avg("value").alias("level"),
+            F.max("window_start").alias("last_bar"),
+        )
+    )
+    # Values are held until midnight above; the list's last bar of the day ends its index.
+    end = F.max("last_bar").over(Window.partitionBy("name", "date"))
+    return levels.withColumn("end", end).where("minute <= end").select("name", "minute", "symbols", "level")
+
+
+def hourly_correlations(bars: DataFrame) -> DataFrame:
+    """Pearson's correlation of the hourly price changes of each pair of symbols, over the hours both have one.
+
+    An hour's price is that of its last bar with a usable price; a change needs a
+    price in the hour directly before. ``correlation`` is null with fewer than two
+    common hours, or where one side always changes alike. Pairs meet hour by hour
+    and are summed up before they are shuffled, so what travels grows with the
+    pairs that are returned, not with the hours.
+    """
+    hour = window_start_micros(F.unix_micros("window_start"), HOUR_US)
+    prices = (
+        bars.where(usable_price(F.col("price_last")))
+        .groupBy("symbol", hour.alias("hour"))
+        .agg(F.max_by("price_last", "window_start").alias("price"))
+    )
+    before = Window.partitionBy("symbol").orderBy("hour")
+    changes = (
+        prices.withColumn("previous", F.when(F.lag("hour").over(before) == F.col("hour") - HOUR_US, F.lag("price").over(before)))
+        .where("previous is not null")
+        .select("symbol", "hour", (F.col("price") / F.col("previous") - 1).alias("change"))
+    )
+    one = changes.select("hour", F.col("symbol").alias("symbol_a"), F.col("change").alias("a"))
+    other = changes.select("hour", F.col("symbol").alias("symbol_b"), F.col("change").alias("b"))
+    pairs = one.join(other, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # F.corr would fail where one side doesn't vary.
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return pairs.agg(F.count(F.lit(1)).alias("hours"), F.when(both_vary, correlation).alias("correlation"))
+
+
+def volume_weighted(ticks: DataFrame) -> DataFrame:
+    """Ticks, volume and volume-weighted average price per symbol and UTC day.
+
+    Ticks without a price or without a volume above 0 don't count. Zero and
+    negative prices do, and NaN makes the average NaN.
+    """
+    volume = F.sum(F.col("volume").cast("decimal(19,0)"))
+    return (
+        ticks.where("price is not null and volume > 0")
+        .groupBy("symbol", F.date_format("event_time", "yyyy-MM-dd").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("ticks"),
+            volume.cast("decimal(38,0)").alias("volume"),
+            (F.sum(F.col("price") * F.col("volume")) / volume.cast("double")).alias("vwap"),
+        )
+    )
+
+
+def typical_prices(ticks: DataFrame) -> DataFrame:
+    """Exact median price of each symbol and ``date``; NaN, infinite and null prices are left out.
+
+    Equal prices are counted first, and the middle is found by running counts over
+    the different ones, which spill to disk, so a busy symbol needs no more memory.
+    """
+    day = Window.partitionBy("symbol", "date")
+    up_to = F.sum("n").over(day.orderBy("price"))
+    half = F.sum("n").over(day) / 2  # the middle ticks are number half and half + 1, or half + 0.5
+    return (
+        ticks.where("abs(price) < double('infinity')")
+        .groupBy("symbol", "date", "price")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("symbol", "date", "price", "n", up_to.alias("up_to"), half.alias("half"))
+        .where("up_to >= half and up_to - n <= half")
+        .groupBy("symbol", "date")
+        .agg((F.min("price") / 2 + F.max("price") / 2).alias("typical_price"))
+    )
+
+
+def mark_outliers(ticks: DataFrame, max_pct: float = 20) -> DataFrame:
+    """``ticks`` (with ``date``) with ``typical_price`` and ``outlier``.
+
+    An outlier is NaN, infinite, or more than ``max_pct`` percent away from the
+    symbol's median price of the day. A tick without a price is none.
+    """
+    price, typical = F.col("price"), F.col("typical_price")
+    far = F.abs(price - typical) * 100 > F.abs(typical) * max_pct
+    odd = F.isnan(price) | (F.abs(price) == float("inf"))
+    marked = ticks.join(typical_prices(ticks), ["symbol", "date"], "left")
+    return marked.withColumn("outlier", F.coalesce(price.isNotNull() & (odd | far), F.lit(False)))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions import duration_micros, normalize_symbol
-from tickwright.operators.bars import aggregate_bars, bar_law_violations, price_bars
+from tickwright.operators.bars import aggregate_bars, bar_law_violations, bucket_ticks, price_bars
 from tickwright.operators.dedup import delivery_key, keep_first_by
 from tickwright.plans.common import topic_ticks
 
@@ -39,8 +41,20 @@ def window_bars(spark: SparkSession, tables_dir: str, size: str = "7 minutes") -
 
 def normalized_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-minute bars after symbol normalisation; ticks without a symbol count nowhere."""
-    ticks = _ticks(spark, tables_dir).withColumn("symbol", normalize_symbol(F.col("symbol")))
-    return price_bars(ticks.where(F.col("symbol").isNotNull()), "1 minute")
+    return price_bars(with_normal_symbols(_ticks(spark, tables_dir)), "1 minute")
+
+
+def with_normal_symbols(ticks: DataFrame) -> DataFrame:
+    """``ticks`` with normalised symbols, without those that have none."""
+    return ticks.withColumn("symbol", normalize_symbol(F.col("symbol"))).where(F.col("symbol").isNotNull())
+
+
+def counted_ticks(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The ticks that :func:`normalized_minute_bars` counts, each replayed one once: ``symbol``,
+    ``ts_epoch_ms``, ``event_time`` and ``columns``."""
+    ticks = bucket_ticks(with_normal_symbols(topic_ticks(spark, tables_dir)), "1 minute")
+    kept = keep_first_by(ticks, ["symbol", "ts_epoch_ms", "window_us"], delivery_key(), ["event_time", *columns])
+    return kept.drop("window_us")
 
 
 GRANULARITIES = (("minute", "1 minute"), ("hour", "1 hour"), ("day", "1 day"))

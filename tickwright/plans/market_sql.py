@@ -53,3 +53,58 @@ FROM ({WATCHLIST_SYMBOLS_SQL}) w
 LEFT JOIN parsed_ticks t ON upper(trim(t.symbol, {WHITE_SPACE})) = w.symbol
 GROUP BY w.name, w.symbol
 """
+
+_USABLE = "price_last > 0 AND isfinite(price_last)"
+
+WATCHLIST_INDEX_SQL = f"""
+WITH bars AS (SELECT symbol, date, window_start, price_last FROM ({NORMALIZED_MINUTE_BARS_SQL}) WHERE {_USABLE}),
+lists AS ({WATCHLIST_SYMBOLS_SQL}),
+minutes AS (
+  SELECT name, date, unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS minute
+  FROM bars JOIN lists USING (symbol) GROUP BY name, date
+),
+firsts AS (SELECT symbol, date, arg_min(price_last, window_start) AS first_price FROM bars GROUP BY symbol, date),
+held AS (
+  SELECT m.name, m.minute, b.price_last / f.first_price * 100 AS value
+  FROM minutes m JOIN lists l ON l.name = m.name JOIN firsts f ON f.symbol = l.symbol AND f.date = m.date
+  ASOF JOIN bars b ON b.symbol = l.symbol AND b.date = m.date AND m.minute >= b.window_start
+)
+SELECT name, minute, count(*) AS symbols, avg(value) AS level FROM held GROUP BY name, minute
+"""
+
+PRICE_CORRELATIONS_SQL = f"""
+WITH hours AS (
+  SELECT symbol, date_trunc('hour', window_start) AS hour, arg_max(price_last, window_start) AS price
+  FROM ({NORMALIZED_MINUTE_BARS_SQL}) WHERE {_USABLE} GROUP BY 1, 2
+),
+changes AS (
+  SELECT h.symbol, h.hour, h.price / p.price - 1 AS change
+  FROM hours h JOIN hours p ON p.symbol = h.symbol AND p.hour = h.hour - INTERVAL 1 HOUR
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN count(DISTINCT a.change) > 1 AND count(DISTINCT b.change) > 1 THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.hour = b.hour AND a.symbol < b.symbol GROUP BY 1, 2
+"""
+
+_COUNTED_TICKS = f"""{PARSED_TICKS_SQL},
+counted AS (
+  SELECT * REPLACE (upper(trim(symbol, {WHITE_SPACE})) AS symbol), strftime(event_time, '%Y-%m-%d') AS date
+  FROM parsed_ticks WHERE event_time IS NOT NULL AND trim(symbol, {WHITE_SPACE}) <> ''
+  QUALIFY row_number() OVER (
+    PARTITION BY upper(trim(parsed_ticks.symbol, {WHITE_SPACE})), ts_epoch_ms, epoch_us(event_time) // 60000000
+    ORDER BY "timestamp", "partition", "offset") = 1
+)"""
+
+VOLUME_WEIGHTED_PRICES_SQL = f"""
+WITH {_COUNTED_TICKS}
+SELECT symbol, date, count(*) AS ticks, sum(volume)::DECIMAL(38,0) AS volume, sum(price * volume) / sum(volume) AS vwap
+FROM counted WHERE price IS NOT NULL AND volume > 0 GROUP BY symbol, date
+"""
+
+PRICE_OUTLIER_QUARANTINE_SQL = f"""
+WITH {_COUNTED_TICKS},
+typical AS (SELECT symbol, date, median(price) AS typical_price FROM counted WHERE isfinite(price) GROUP BY symbol, date)
+SELECT "partition", "offset", symbol, event_time, price, typical_price
+FROM counted LEFT JOIN typical USING (symbol, date)
+WHERE NOT isfinite(price) OR abs(price - typical_price) * 100 > 20 * abs(typical_price)
+"""

@@ -32,13 +32,15 @@ def stream_bars(
     price_scale: int | None = None,
     running: bool = False,
     with_date: bool = True,
+    with_window: bool = False,
 ) -> DataFrame:
     """Bars of ``size`` over a tick stream with ``event_time``: final ones, or ``running`` ones.
 
     Copies sharing (symbol, ts_epoch_ms, window) count once, as the least by
     ``order_by``: for final bars of all copies, for running bars of those in the
     micro-batch that first brings one. ``tiebreak`` settles open and close
-    between ticks at one instant.
+    between ticks at one instant. ``with_window`` keeps the column ``window``, over
+    which final bars can be aggregated further.
     """
     keys = ["symbol", "ts_epoch_ms"]
     carry = ["price"] + ([tiebreak] if tiebreak else [])
@@ -54,6 +56,7 @@ def stream_bars(
         *bar_measures(tiebreak=tiebreak, price_scale=price_scale)
     )
     out = grouped.select(
+        *(["window"] if with_window else []),
         "symbol",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

@@ -5,7 +5,7 @@ most the greatest event time minus the lateness; those are its final bars.
 """
 
 from tickwright.plans.archive_sql import ARCHIVE_BARS_SQL
-from tickwright.plans.bars_sql import HOURLY_BARS_SQL, MINUTE_BARS_SQL, bars_sql_over
+from tickwright.plans.bars_sql import HOURLY_BARS_SQL, MINUTE_BARS_SQL, NORMALIZED_MINUTE_BARS_SQL, bars_sql_over
 from tickwright.plans.quotes_sql import QUOTE_TICK_PUBLISH_SQL, WATCHLIST_SYMBOLS_SQL, filled_sql
 from tickwright.plans.ticks_sql import PARSED_TICKS_SQL
 
@@ -71,3 +71,13 @@ windows AS (
 )
 SELECT max_event_time, watermark, (SELECT count(*) FROM windows) AS open_windows FROM mark
 """
+
+PRICE_MOVE_ALERTS_SQL = f"""
+WITH bars AS (
+  SELECT symbol, window_start, price_last, lag(price_last) OVER w AS previous_price, lag(window_start) OVER w AS previous_start
+  FROM ({final_sql(NORMALIZED_MINUTE_BARS_SQL)}) WHERE price_last > 0 AND isfinite(price_last)
+  WINDOW w AS (PARTITION BY symbol ORDER BY window_start)
+)
+SELECT symbol, window_start, price_last, previous_price, (price_last - previous_price) / previous_price * 100 AS change_pct
+FROM bars WHERE previous_start >= window_start - INTERVAL 10 MINUTE AND abs((price_last - previous_price) / previous_price * 100) >= 1
+"""
