@@ -56,7 +56,7 @@ class WordCache:
     starts anew when it holds ``limit`` words, so its memory is bounded.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], limit: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list], Iterable], limit: int = 200_000) -> None:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def __call__(self, words: list) -> list:
