@@ -383,3 +383,9 @@ def test_pipeline_stages_keep_the_columns(spark, odd_tables):
     assert 0.5 * documents(spark, odd_tables).count() < docs.count() < documents(spark, odd_tables).count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_tables)
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_one_shingle_stands_for_each_set_of_documents(spark):
+    rows = [(node, token) for token, nodes in {1: "ab", 2: "ab", 3: "abc", 4: "c", 5: "bc"}.items() for node in nodes]
+    found = shingle_join.telling_shingles(spark.createDataFrame(rows, "node string, token long"))
+    assert sorted(r["token"] for r in found.collect()) == [1, 3, 5]
