@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm.texts import documents, text_function, unused_name
+from tickwright.llm.texts import documents, small_batches, text_function, unused_name
 from tickwright.session import fresh_dir
 from tickwright.sources.tables import table_path
 
@@ -130,6 +130,7 @@ def rejection(docs: DataFrame, labels: DataFrame, host: str = "source", path: st
     host's share, or the global one. A null text counts as empty, which says
     what very short documents are like. Without labels nothing is rejected.
     """
+    small_batches(docs.sparkSession)
     labels = labels.select("doc_id", "rejected").where("doc_id is not null and rejected is not null")
     labels = labels.groupBy("doc_id").agg(F.max("rejected").alias("rejected"))
     global_share = labels.agg(F.avg(F.col("rejected").cast("double"))).first()[0] or 0.0

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tickwright.sources.tables import table_path
 
+BATCH_BYTES = "4m"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -22,6 +24,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, unless the session sets a size itself.
+
+    Executors hold each batch several times over, outside the heap, and keep that memory.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, BATCH_BYTES)
+
+
 def text_function(
     start: Callable[[], Callable[[Any], dict[str, Any]]], fields: str
 ) -> Callable[[Column], Column]:

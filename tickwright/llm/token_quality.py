@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm.texts import WordCache, documents, text_function, tokenizer_file, unused_name
+from tickwright.llm.texts import WordCache, documents, small_batches, text_function, tokenizer_file, unused_name
 from tickwright.session import fresh_dir
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -173,6 +173,7 @@ def judged_in_bands(docs: DataFrame, judged: str, language: str = "lang") -> Dat
     the bands of its script, and a script with fewer has the stated limits only.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     path = fresh_dir(spark, "quality")
     docs.write.parquet(path)
     docs = spark.read.parquet(path)
