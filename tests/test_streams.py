@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import messages, tick
-from tickwright.operators.messages import parse_ticks
+from tickwright.operators.messages import decode_messages, parse_ticks
 from tickwright.plans import ticks as tick_jobs
 from tickwright.streaming import jobs, live
 from tickwright.streaming.bars import stream_bars
@@ -101,6 +101,22 @@ def test_archive_stream_and_preview_keep_every_message(spark, odd_tables):
         decoded.select(F.coalesce("value", F.lit("<null>"))))
 
 
+def test_a_preview_sends_only_printed_rows_to_the_driver(spark, scratch, capsys):
+    made_up = [f"message {i} " + "".join(chr(97 + (i * k) % 23) for k in range(5_000)) for i in range(1_000)]
+    _deliver(spark, f"{scratch}/topic", [made_up])
+    text = decode_messages(jobs.topic_stream(spark, f"{scratch}/topic")).observe("seen", F.count(F.lit(1)).alias("rows"))
+    conf, name = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(name, "1g")
+    conf.set(name, "1m")
+    try:
+        (query,) = run_until_done(spark, [jobs.preview(text, rows=3)])
+    finally:
+        conf.set(name, before)
+    printed = capsys.readouterr().out
+    assert all(m in printed for m in made_up[:3]) and made_up[3] not in printed
+    assert sum(p.observedMetrics["seen"]["rows"] for p in query.recentProgress if p.observedMetrics) == 1_000
+
+
 @pytest.mark.parametrize("failing", [0, 1])
 def test_a_failed_query_stops_the_group(spark, scratch, failing):
     topic = f"{scratch}/topic"
