@@ -101,22 +101,36 @@ def test_archive_stream_and_preview_keep_every_message(spark, odd_tables):
         decoded.select(F.coalesce("value", F.lit("<null>"))))
 
 
-def test_a_preview_sends_only_printed_rows_to_the_driver(spark, scratch, capsys):
-    made_up = [f"message {i} " + "".join(chr(97 + (i * k) % 23) for k in range(5_000)) for i in range(1_000)]
-    _deliver(spark, f"{scratch}/topic", [made_up])
-    text = decode_messages(jobs.topic_stream(spark, f"{scratch}/topic")).observe("seen", F.count(F.lit(1)).alias("rows"))
+@pytest.fixture()
+def small_results(spark):
+    """Jobs may send no more than 1 MB to the driver."""
     conf, name = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
     before = conf.get(name, "1g")
     conf.set(name, "1m")
-    try:
-        (query,) = run_until_done(spark, [jobs.preview(text, rows=3)])
-    finally:
-        conf.set(name, before)
+    yield
+    conf.set(name, before)
+
+
+def _long_messages(n):
+    """Texts of 5,000 letters, made up for the test."""
+    return [f"message {i} " + "".join(chr(97 + (i * k) % 23) for k in range(5_000)) for i in range(n)]
+
+
+def test_a_preview_sends_only_printed_rows_to_the_driver(spark, scratch, capsys, small_results):
+    made_up = _long_messages(1_000)
+    _deliver(spark, f"{scratch}/topic", [made_up])
+    text = decode_messages(jobs.topic_stream(spark, f"{scratch}/topic")).observe("seen", F.count(F.lit(1)).alias("rows"))
+    (query,) = run_until_done(spark, [jobs.preview(text, rows=3)])
     printed = capsys.readouterr().out
     assert all(m in printed for m in made_up[:3]) and made_up[3] not in printed
     assert sum(p.observedMetrics["seen"]["rows"] for p in query.recentProgress if p.observedMetrics) == 1_000
 
 
+def test_raw_messages_are_kept_but_not_sent_to_the_driver(spark, scratch, small_results):
+    _deliver(spark, f"{scratch}/tick_messages.parquet", [_long_messages(1_000)])
+    assert jobs.raw_message_preview(spark, scratch).where("length(value) > 5000").count() == 1_000
+
+
 @pytest.mark.parametrize("failing", [0, 1])
 def test_a_failed_query_stops_the_group(spark, scratch, failing):
     topic = f"{scratch}/topic"
