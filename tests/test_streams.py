@@ -85,6 +85,16 @@ def test_capped_batches_stay_under_the_limit(spark, small_tables):
     assert max(r["input_rows"] for r in per_batch) <= 10_000
 
 
+@pytest.mark.parametrize("job", ["bars_resume_after_stop"])
+def test_small_batches_keep_their_state_in_one_partition(spark, small_tables, job):
+    found = f"{spark.conf.get('spark.checkpoint.dir')}/*/checkpoints/bars_parquet/state/0"
+    earlier, partitions = set(glob.glob(found)), spark.conf.get("spark.sql.shuffle.partitions")
+    getattr(jobs, job)(spark, small_tables)
+    (state,) = set(glob.glob(found)) - earlier
+    assert [p for p in os.listdir(state) if p.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions != "1"
+
+
 def test_stream_quarantine_equals_batch(spark, odd_tables):
     streamed = jobs.stream_tick_quarantine(spark, odd_tables)
     batch = tick_jobs.tick_quarantine(spark, odd_tables)
