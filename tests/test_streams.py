@@ -85,7 +85,7 @@ def test_capped_batches_stay_under_the_limit(spark, small_tables):
     assert max(r["input_rows"] for r in per_batch) <= 10_000
 
 
-@pytest.mark.parametrize("job", ["late_tick_drops", "stream_intake_limit", "bars_resume_after_stop"])
+@pytest.mark.parametrize("job", ["late_tick_drops", "stream_intake_limit", "stream_late_tick_count", "bars_resume_after_stop"])
 def test_small_batches_keep_their_state_in_one_partition(spark, small_tables, job):
     found = f"{spark.conf.get('spark.checkpoint.dir')}/*/checkpoints/bars_parquet/state/0"
     earlier, partitions = set(glob.glob(found)), spark.conf.get("spark.sql.shuffle.partitions")
