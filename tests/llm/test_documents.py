@@ -389,3 +389,21 @@ def test_one_shingle_stands_for_each_set_of_documents(spark):
     rows = [(node, token) for token, nodes in {1: "ab", 2: "ab", 3: "abc", 4: "c", 5: "bc"}.items() for node in nodes]
     found = shingle_join.telling_shingles(spark.createDataFrame(rows, "node string, token long"))
     assert sorted(r["token"] for r in found.collect()) == [1, 3, 5]
+
+
+def test_only_texts_that_are_asked_for_leave_their_place(spark):
+    docs = spark.range(-5_000, 5_000).selectExpr("id doc_id", "'text' text")
+    asked = spark.range(-4_000, 4_000, 40).selectExpr("id doc_id")
+    found = {r["doc_id"] for r in shingle_join.with_marked_ids(docs, asked).collect()}
+    assert found >= set(range(-4_000, 4_000, 40)) and len(found) < 210
+
+
+def test_one_id_for_several_texts_loses_no_link(spark):
+    """Texts made up for the test: ids are repeated or null, and each text has a near copy."""
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])]
+    rows += [(10 + k, text + " end") for k, text in enumerate(texts)]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [
+        (0, 12), (0, 13), (1, 1), (1, 1), (10, 1), (11, 1), (12, 12), (13, 13)
+    ]
