@@ -360,6 +360,32 @@ def test_groups_against_all_pairs(spark, monkeypatch, block):
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group))
 
 
+def test_visits_grow_with_a_group_of_near_copies_not_with_its_square(spark, monkeypatch):
+    """Made-up near copies in blocks of 8, each with two words of its own, which are all linked."""
+    written, visits = shingle_join._written, []
+
+    def counted(table, label):
+        table = written(table, label)
+        visits.extend([table.count()] if label == "visits" else [])
+        return table
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    monkeypatch.setattr(shingle_join, "_written", counted)
+    totals = []
+    for copies in (200, 400):
+        rng, rows = random.Random(1), []
+        for doc_id in range(copies):
+            words = [f"w{k}" for k in range(200)]
+            for k in rng.sample(range(200), 2):
+                words[k] = f"e{rng.randrange(40)}"
+            rows.append((doc_id, " ".join(words)))
+        visits.clear()
+        found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+        assert {r["component_id"] for r in found.collect()} == {0}
+        totals.append(sum(visits))
+    assert totals[1] < 2.6 * totals[0]
+
+
 def test_a_document_without_an_id_connects_others(spark):
     words = [f"w{k}" for k in range(108)]
     rows = [(doc_id, " ".join(words[at : at + 100])) for doc_id, at in ((1, 0), (None, 4), (3, 8))]
