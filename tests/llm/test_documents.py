@@ -283,6 +283,18 @@ def test_packed_ids_match_the_tokenizer():
         assert encode(text) == encode._encode_any(text), ascii(text)
 
 
+def test_frequent_runs_are_encoded_once_and_marks_apart():
+    encode = sequence_packing.Encoder(tokenizer_file(sequence_packing.VOCABULARY))
+    whole, asked = encode._encode_any, []
+    for run in ("word***", "Été.,'", "it's'", "'s", "x'", "a'll!", "***", "İ..."):
+        assert encode._encode(run) == whole(run), run
+    runs = sequence_packing.Runs(lambda run: asked.append(run) or run.encode(), limit=8)
+    for k in range(50):
+        assert [runs["the"], runs[f"rare{k}"]] == [b"the", f"rare{k}".encode()]
+        assert len(runs) <= 8
+    assert asked.count("the") == 1
+
+
 def test_rejection_of_held_out_documents(spark, data_root):
     """Half of the labels are learned from; columns of the documents may have any names."""
     tables = f"{data_root}/sf0.1"

@@ -12,7 +12,10 @@ from __future__ import annotations
 import heapq
 import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import islice
+from string import punctuation
 from unicodedata import normalize
 
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tickwright.llm.texts import WordCache, documents, tokenizer_file
+from tickwright.llm.texts import documents, tokenizer_file
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -127,6 +130,24 @@ _ALPHABET = {b: chr(b) for b in _PRINTABLE} | {
 }
 
 
+class Runs(dict):
+    """Ids by run, found when first asked for.
+
+    When ``limit`` runs are held, only the first half stays, where most of the frequent ones are.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 300_000) -> None:
+        self._encode, self._limit = encode, limit
+
+    def __missing__(self, run: str) -> bytes:
+        if len(self) >= self._limit:
+            first = list(islice(self.items(), self._limit // 2))
+            self.clear()
+            self.update(first)
+        ids = self[run] = self._encode(run)
+        return ids
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
@@ -138,14 +159,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
-        self._marks = {mark: self._encode_any(mark) for mark in ("", ".", ",")}
-        self._runs = WordCache(lambda runs: map(self._encode, runs))
+        self._marks = lru_cache(4096)(self._encode_any)
+        self._runs = Runs(self._encode)
 
     def _encode(self, run: str) -> bytes:
-        mark = run[-1:] if run[-1:] in self._marks else ""
-        word = run[: len(run) - len(mark)]
+        word = run.rstrip(punctuation)
         ids = self._encode_word(word) if word.isalpha() else None
-        return self._encode_any(run) if ids is None else ids + self._marks[mark]
+        return self._encode_any(run) if ids is None else ids + self._marks(run[len(word) :])
 
     def _encode_word(self, word: str) -> bytes | None:
         """Ids of a run of letters, if the vocabulary's rules keep it together and apart from a mark after it."""
@@ -164,7 +184,7 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
-        return b"".join(self._runs(text.replace("\n", " ").split(" ")))
+        return b"".join(map(self._runs.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
